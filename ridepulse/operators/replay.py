@@ -57,6 +57,15 @@ def slice_counts(trips: DataFrame, slice_micros: int = SLICE_MICROS) -> DataFram
                     F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count")))
 
 
+def with_slice(trips: DataFrame, slice_micros: int = SLICE_MICROS) -> DataFrame:
+    """Trips with a start time, tagged ``slice_index`` and ``slice_start`` (no send position)."""
+    t0 = _anchor_micros(trips)
+    index = F.floor((F.unix_micros("start_time") - t0) / F.lit(slice_micros)).cast("long")
+    return (trips.where(F.col("start_time").isNotNull())
+            .withColumn("slice_index", index)
+            .withColumn("slice_start", _micros_to_ts(t0 + F.col("slice_index") * F.lit(slice_micros))))
+
+
 def with_send_order(trips: DataFrame, slice_micros: int = SLICE_MICROS,
                     bucket_micros: int = BUCKET_MICROS) -> DataFrame:
     """Trips with a start time, tagged ``slice_index``, ``slice_start`` and ``seq``.
@@ -102,10 +111,12 @@ def write_ordered_export(export: DataFrame, path: str, mode: str = "errorifexist
     """Write an export partitioned by slice, each slice's rows ordered by start time.
 
     Range partitioning on the slice keeps a slice's rows together and the
-    output folders in slice order; no row passes through the driver.
+    output folders in slice order; no row passes through the driver. Works for
+    frames with or without ``seq``.
     """
+    order = ["slice_index", "start_time"] + (["seq"] if "seq" in export.columns else [])
     (export.repartitionByRange("slice_index")
-     .sortWithinPartitions("slice_index", "start_time", "seq")
+     .sortWithinPartitions(*order)
      .write.mode(mode).partitionBy("slice_index").parquet(path))
 
 

@@ -1,8 +1,8 @@
 """Backfill: replay the trip history through the streaming metric path, in order.
 
-The history is first written once as the ordered export (partitioned by
-slice, ordered by start time). Slices are then fed to the stream folder in
-ascending groups of ``slices_per_batch``; after each group is appended the
+The history is first written once, partitioned by replay group (consecutive
+``slices_per_batch`` slices). Groups are then fed to the stream folder in
+ascending order; after each group is appended the
 metric queries run until caught up (``availableNow`` on their checkpoints), so
 each group is one micro-batch and groups arrive in event-time order. Since
 every row of a later group starts no earlier than any row of an earlier group,
@@ -20,29 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.operators.metrics import WATERMARK_DELAY, family
-from ridepulse.operators.replay import SLICE_MICROS, ordered_export, write_ordered_export
+from ridepulse.operators.replay import SLICE_MICROS, with_slice
 from ridepulse.schemas import TRIP_COLUMNS
 from ridepulse.streaming.metric_streams import metric_stream
 from ridepulse.streaming.sinks import UNTIL_CAUGHT_UP, await_all, start_json_sink
 
-SLICES_PER_BATCH = 144  # twelve hours of 5-minute slices per micro-batch
+SLICES_PER_BATCH = 288  # one day of 5-minute slices per micro-batch
 
 
 def replay_metrics(spark: SparkSession, trips: DataFrame, families, work_dir: str,
                    slices_per_batch: int = SLICES_PER_BATCH, slice_micros: int = SLICE_MICROS,
                    delay: str = WATERMARK_DELAY) -> dict[str, str]:
     """Replay ``trips`` into the metric streams; returns each family's sink folder."""
-    export_dir, feed_dir = f"{work_dir}/export", f"{work_dir}/feed"
-    write_ordered_export(ordered_export(trips, slice_micros), export_dir)
-    exported = spark.read.parquet(export_dir)
-    last = exported.agg(F.max("slice_index")).first()[0]
+    staged_dir, feed_dir = f"{work_dir}/staged", f"{work_dir}/feed"
+    group = F.floor(F.col("slice_index") / F.lit(slices_per_batch)).cast("long")
+    (with_slice(trips, slice_micros).select(*TRIP_COLUMNS, group.alias("replay_group"))
+     .write.partitionBy("replay_group").parquet(staged_dir))
+    staged = spark.read.parquet(staged_dir)
+    last = staged.agg(F.max("replay_group")).first()[0]
     sinks = {family(f).name: f"{work_dir}/sink/{family(f).prefix}" for f in families}
     if last is None:
         return sinks
-    schema = exported.select(*TRIP_COLUMNS).schema
-    for low in range(0, last + 1, slices_per_batch):
-        group = exported.where(F.col("slice_index").between(low, low + slices_per_batch - 1))
-        group.select(*TRIP_COLUMNS).write.mode("append").parquet(feed_dir)
+    schema = staged.select(*TRIP_COLUMNS).schema
+    for index in range(last + 1):
+        (staged.where(F.col("replay_group") == index).select(*TRIP_COLUMNS)
+         .write.mode("append").parquet(feed_dir))
         trips_stream = spark.readStream.schema(schema).parquet(feed_dir)
         queries = [start_json_sink(metric_stream(trips_stream, f, delay), sinks[family(f).name],
                                    f"{work_dir}/checkpoints/{family(f).prefix}", UNTIL_CAUGHT_UP)
