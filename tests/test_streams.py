@@ -97,10 +97,11 @@ def test_rejected_messages_are_quarantined(spark, scratch):
 
 
 def test_stream_equals_batch_on_closed_windows(spark, scratch):
-    values = [payload(d, m, s) for d in ("x", "y") for m, s in [(0, 5), (1, 0), (4, 59), (6, 0), (12, 0)]]
+    times = [(0, 5), (1, 0), (4, 59), (6, 0), (12, 0)]
+    values = [payload(d, m, s) for m, s in times for d in ("x", "y")]   # arrivals in time order
     topic = Topic(spark, f"{scratch}/topic")
     for i in range(0, len(values), 3):
-        topic.append(sorted(values[i:i + 3]))
+        topic.append(values[i:i + 3])
     streamed = run(spark, topic, scratch)
     batch = window_metrics(decode_trip_messages(spark.read.parquet(f"{scratch}/topic/*")), DRIVER)
     want = {(r["driver_id"], r["window_start"].minute): r["trip_count"]
