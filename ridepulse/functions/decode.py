@@ -86,13 +86,20 @@ def _parsed(messages: DataFrame, names: list[str]) -> DataFrame:
     return messages.withColumn("_raw", F.from_json(F.col("value"), raw_schema(names), JSON_OPTIONS))
 
 
-def classify_trip_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its typed trip fields and a reject ``reason`` (null when accepted).
+def _emit(df: DataFrame, head: list, fields: Column, keep=None) -> DataFrame:
+    """Project ``head`` and the fields of struct ``fields``, keeping rows where ``keep`` holds.
 
-    ``messages`` has Kafka-style columns ``partition, offset, timestamp, value``
-    (value as text). One JSON parse per message.
+    The struct is unpacked by a generator (``inline``) rather than a projection
+    followed by a filter: a filter on derived columns would be pushed below the
+    projection and re-evaluate the JSON parse, once per reference.
     """
-    df = _parsed(messages, TRIP_COLUMNS)
+    rows = F.array(fields)
+    if keep is not None:
+        rows = F.filter(rows, keep)
+    return df.select(*head, F.inline(rows))
+
+
+def _trip_struct() -> Column:
     values, bad_fields, invalid_json = [], [], []
     for name, kind in TRIP_FIELD_KINDS:
         value, ok, token = read_field(F.col("_raw")[name], kind)
@@ -104,23 +111,35 @@ def classify_trip_messages(messages: DataFrame) -> DataFrame:
                   | ~is_json_object_text(F.col("value"))
                   | F.greatest(*invalid_json))
     reason = F.when(not_object, F.lit("not_object")).otherwise(F.coalesce(*bad_fields))
-    return df.select(
-        F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival"),
-        F.col("value"), reason.alias("reason"), *values)
+    return F.struct(reason.alias("reason"), *values)
+
+
+def _head() -> list:
+    return [F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival")]
+
+
+def classify_trip_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its typed trip fields and a reject ``reason`` (null when accepted).
+
+    ``messages`` has Kafka-style columns ``partition, offset, timestamp, value``
+    (value as text). One JSON parse per message.
+    """
+    return _emit(_parsed(messages, TRIP_COLUMNS), _head() + [F.col("value")], _trip_struct())
 
 
 def decode_trip_messages(messages: DataFrame) -> DataFrame:
     """Typed trips of the messages that decode, with their position and arrival time."""
-    return (classify_trip_messages(messages)
-            .where(F.col("reason").isNull())
-            .select("partition", "offset", "arrival", *TRIP_COLUMNS))
+    out = _emit(_parsed(messages, TRIP_COLUMNS), _head(), _trip_struct(),
+                lambda r: r["reason"].isNull())
+    return out.drop("reason")
 
 
 def reject_trip_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, with the payload unchanged and the reason."""
-    return (classify_trip_messages(messages)
-            .where(F.col("reason").isNotNull())
-            .select("partition", "offset", "arrival", "value", "reason"))
+    out = _emit(_parsed(messages, TRIP_COLUMNS), _head() + [F.col("value")],
+                F.struct(_trip_struct()["reason"].alias("reason")),
+                lambda r: r["reason"].isNotNull())
+    return out.select("partition", "offset", "arrival", "value", "reason")
 
 
 def project_passenger_price(messages: DataFrame) -> DataFrame:
@@ -135,7 +154,9 @@ def project_passenger_price(messages: DataFrame) -> DataFrame:
     keep = (F.col("value").isNotNull() & F.col("_raw").isNotNull()
             & F.col("_raw")[CORRUPT].isNull() & is_json_object_text(F.col("value"))
             & ~pid_tok & ~price_tok & pid_ok & price_ok)
-    return df.where(keep).select(pid.alias("passenger_id"), price.alias("price"))
+    fields = F.struct(F.coalesce(keep, F.lit(False)).alias("_keep"),
+                      pid.alias("passenger_id"), price.alias("price"))
+    return _emit(df, [], fields, lambda r: r["_keep"]).drop("_keep")
 
 
 # Keys a segment record must carry (a JSON null value still counts as present).
@@ -168,11 +189,12 @@ def segment_records(messages: DataFrame) -> DataFrame:
     keep = conditions[0]
     for c in conditions[1:]:
         keep = keep & F.coalesce(c, F.lit(False))
-    return df.where(keep).select(
-        "partition", "offset", F.col("timestamp").alias("arrival"),
+    fields = F.struct(
+        F.coalesce(keep, F.lit(False)).alias("_keep"),
         typed["trip_id"].alias("trip_id"), typed["driver_id"].alias("driver_id"),
         typed["passenger_id"].alias("passenger_id"),
         typed["duration_min"].alias("duration_min"), typed["distance_km"].alias("distance_km"),
         typed["price"].alias("price"),
         F.coalesce(typed["vehicle_type"], F.lit("car")).alias("vehicle_type"),
         typed["start_location_id"].cast("string").alias("region"))
+    return _emit(df, _head(), fields, lambda r: r["_keep"]).drop("_keep")

@@ -32,9 +32,27 @@ def read_trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_log")
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a small scan over all cores before per-row CPU work.
+
+    A scan splits by file and row group; a small table stored as one row group
+    lands in one task. When the scan yields fewer partitions than the session
+    has cores, the rows are spread evenly first. On large inputs the scan
+    already has more splits than cores and nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained trip topic as a batch table of Kafka-style records."""
-    return read_table(spark, tables_dir, "trip_messages")
+    """The retained trip topic as a batch table of Kafka-style records.
+
+    Decoding a message costs far more than reading it, so a scan with fewer
+    splits than cores is spread first (see :func:`spread_for_cpu`).
+    """
+    return spread_for_cpu(read_table(spark, tables_dir, "trip_messages"))
 
 
 def read_metric_objects(spark: SparkSession, tables_dir: str) -> DataFrame:

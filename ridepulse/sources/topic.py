@@ -18,17 +18,23 @@ TRIP_TOPIC = "trip_topic"
 
 
 def kafka_options(servers: str, topic: str = TRIP_TOPIC, starting_offsets: str = "earliest",
-                  max_offsets_per_trigger: int | None = None, **extra: str) -> dict[str, str]:
+                  max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+                  **extra: str) -> dict[str, str]:
     """Options of the Kafka source for the trip topic.
 
     ``max_offsets_per_trigger`` bounds a micro-batch, which keeps a backlog
-    replay from becoming one giant batch. Each query keeps its own position in
-    its checkpoint, so two queries never share a consumer position.
+    replay from becoming one giant batch. ``min_partitions`` splits topic
+    partitions into more Spark tasks, since decoding costs far more than
+    reading and a topic often has fewer partitions than the cluster has cores.
+    Each query keeps its own position in its checkpoint, so two queries never
+    share a consumer position.
     """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic,
                "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra)
     return options
 
@@ -42,6 +48,7 @@ def as_messages(kafka_frame: DataFrame) -> DataFrame:
 def read_topic_stream(spark: SparkSession, servers: str, topic: str = TRIP_TOPIC,
                       **options: str) -> DataFrame:
     """The live trip topic as a streaming DataFrame (needs the Kafka connector on the classpath)."""
+    options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, **options))
     return as_messages(reader.load())
 
@@ -51,14 +58,16 @@ def read_topic_dump_stream(spark: SparkSession, tables_dir: str,
     """A retained topic dump (``trip_messages.parquet`` of ``tables_dir``) read as a stream.
 
     The file stream source tracks what it has read in the query checkpoint,
-    which is the consumer position of a file-backed topic.
+    which is the consumer position of a file-backed topic. A dump file is
+    split only by row group, so each micro-batch is spread over the cores
+    before decoding.
     """
     reader = (spark.readStream.schema(TOPIC_MESSAGE)
               .option("pathGlobFilter", "trip_messages.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, "trip_messages")
-    return reader.parquet(path.rsplit("/", 1)[0])
+    return reader.parquet(path.rsplit("/", 1)[0]).repartition(spark.sparkContext.defaultParallelism)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str = TRIP_TOPIC) -> None:
