@@ -23,8 +23,9 @@ SEGMENT_KEYS = {"driver": "driver_id", "passenger": "passenger_id", "region": "r
                 "vehicle": "vehicle_type"}
 
 
-def _aggs() -> list[Column]:
-    return [F.count(F.lit(1)).alias("count"),
+def _aggs(marker: str | None = None) -> list[Column]:
+    counted = F.col(marker) if marker else F.lit(1)
+    return [F.count(counted).alias("count"),
             F.sum("duration_min").alias("_duration"),
             F.sum("distance_km").alias("total_distance"),
             F.sum("price").alias("total_price")]
@@ -43,20 +44,28 @@ def segment_metrics(records: DataFrame, key: str, time_col: str = "arrival",
     return grouped.select(*_finish(key))
 
 
-def tag_segments(records: DataFrame, segments: dict[str, str] = SEGMENT_KEYS) -> DataFrame:
+def tag_segments(records: DataFrame, segments: dict[str, str] = SEGMENT_KEYS,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per record and segment: ``segment``, ``segment_key`` plus the measures."""
     pairs = F.array(*[F.struct(F.lit(name).alias("segment"), F.col(col).cast("string").alias("segment_key"))
                       for name, col in segments.items()])
-    return records.select(F.col("arrival"), "duration_min", "distance_km", "price",
+    return records.select(F.col("arrival"), "duration_min", "distance_km", "price", *extra,
                           F.inline(pairs))
 
 
 def fan_out_segments(records: DataFrame, time_col: str = "arrival", width: str = WINDOW,
-                     segments: dict[str, str] = SEGMENT_KEYS) -> DataFrame:
-    """All segments in one aggregate: ``segment, segment_key, window_start, ...``."""
+                     segments: dict[str, str] = SEGMENT_KEYS, marker: str | None = None) -> DataFrame:
+    """All segments in one aggregate: ``segment, segment_key, window_start, ...``.
+
+    With ``marker``, only rows where that column is non-null are counted and
+    groups without such rows are dropped after the aggregate; rows without it
+    (heartbeats) then only move the watermark.
+    """
     if time_col != "arrival":
         records = records.withColumn("arrival", F.col(time_col))
-    tagged = tag_segments(records, segments)
+    tagged = tag_segments(records, segments, (marker,) if marker else ())
     grouped = (tagged.groupBy("segment", "segment_key", F.window("arrival", width).alias("w"))
-               .agg(*_aggs()))
+               .agg(*_aggs(marker)))
+    if marker:
+        grouped = grouped.where(F.col("count") > 0)
     return grouped.select(*_finish("segment", "segment_key"))

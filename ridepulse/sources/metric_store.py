@@ -141,3 +141,16 @@ def read_family_directory(spark: SparkSession, family_root: str, family: MetricF
     cols = [F.col(c) for c in family.columns if not c.startswith("window_")]
     return raw.select(*cols, parse_stored_window(F.col("window_start")).alias("window_start"),
                       parse_stored_window(F.col("window_end")).alias("window_end"))
+
+
+def scan_family_roots(spark: SparkSession, roots: list[str], family: MetricFamily) -> DataFrame:
+    """Stored rows of a family from several sink folders, concatenated by column name.
+
+    Repeated rows are kept (a union all); folders written by older versions
+    that lack a column contribute nulls for it.
+    """
+    frames = [read_family_directory(spark, root, family) for root in roots]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -51,3 +51,27 @@ def replay_metrics(spark: SparkSession, trips: DataFrame, families, work_dir: st
                    for f in families]
         await_all(queries)
     return sinks
+
+
+def publish_in_order(spark: SparkSession, messages: DataFrame, send, work_dir: str,
+                     slices_per_send: int = 1) -> int:
+    """Send published messages group by group of slices, each group finished before the next.
+
+    ``messages`` is the output of ``operators.replay.publish_messages``;
+    ``send`` takes a DataFrame of one group (``seq, slice_start, trip_id,
+    value``) and writes it, e.g. ``lambda df: publish_to_kafka(df, servers)``.
+    The messages are staged once, partitioned by group, so each send reads
+    only its own group. Returns the number of groups sent.
+    """
+    staged_dir = f"{work_dir}/publish-staged"
+    first = messages.select(F.min("slice_start")).scalar()
+    width = F.lit(SLICE_MICROS * slices_per_send)
+    group = F.floor((F.unix_micros("slice_start") - F.unix_micros(first)) / width).cast("long")
+    messages.withColumn("send_group", group).write.partitionBy("send_group").parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    last = staged.agg(F.max("send_group")).first()[0]
+    if last is None:
+        return 0
+    for index in range(last + 1):
+        send(staged.where(F.col("send_group") == index).drop("send_group").orderBy("seq"))
+    return last + 1

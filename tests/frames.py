@@ -19,7 +19,7 @@ def duck_rows(tables_dir: str, sql: str, columns: list[str] | None = None) -> li
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     if columns:
         table = table.select(columns)
     return _rows(table)
