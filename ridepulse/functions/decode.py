@@ -171,21 +171,28 @@ def segment_records(messages: DataFrame) -> DataFrame:
     A message is kept when it is a JSON object holding all required keys, its
     three measures are non-null doubles and its origin is null or an int; times
     are not read. ``region`` is the origin zone as decimal text.
+
+    Fields are read with one struct parse. Absent and JSON-null keys both read
+    as null there, so only messages with a null required field are parsed a
+    second time, as a map, to tell the two apart.
     """
-    fields = F.from_json(F.col("value"), MapType(StringType(), StringType()),
-                         {"allowSingleQuotes": "false"})
-    df = messages.withColumn("_m", fields)
-    m = F.col("_m")
-    conditions = [m.isNotNull(), is_json_object_text(F.col("value"))]
-    conditions += [F.map_contains_key(m, k) for k in SEGMENT_REQUIRED_KEYS]
+    names = SEGMENT_REQUIRED_KEYS + ["vehicle_type"]
+    df = _parsed(messages, names)
+    raw = F.col("_raw")
     typed = {}
+    conditions = [F.col("value").isNotNull(), raw.isNotNull(), raw[CORRUPT].isNull(),
+                  is_json_object_text(F.col("value"))]
     for name, kind in [("trip_id", "text"), ("driver_id", "text"), ("passenger_id", "text"),
                        ("duration_min", "double"), ("distance_km", "double"), ("price", "double"),
                        ("start_location_id", "int"), ("vehicle_type", "text")]:
-        value, ok, token = read_field(m[name], kind)
+        value, ok, token = read_field(raw[name], kind)
         typed[name] = value
         conditions += [~token] if name == "vehicle_type" else [ok, ~token]
     conditions += [typed[k].isNotNull() for k in SEGMENT_MEASURES]
+    some_null = F.greatest(*[raw[k].isNull() for k in SEGMENT_REQUIRED_KEYS])
+    as_map = F.from_json(F.col("value"), MapType(StringType(), StringType()), {"allowSingleQuotes": "false"})
+    all_present = F.size(F.array_intersect(F.map_keys(as_map), F.array(*map(F.lit, SEGMENT_REQUIRED_KEYS))))
+    conditions.append(F.when(some_null, all_present == len(SEGMENT_REQUIRED_KEYS)).otherwise(F.lit(True)))
     keep = conditions[0]
     for c in conditions[1:]:
         keep = keep & F.coalesce(c, F.lit(False))

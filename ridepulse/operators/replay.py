@@ -71,7 +71,7 @@ def with_send_order(trips: DataFrame, slice_micros: int = SLICE_MICROS,
     """Trips with a start time, tagged ``slice_index``, ``slice_start`` and ``seq``.
 
     ``seq`` is a 1-based permutation ascending with ``start_time`` (ties broken
-    by ``trip_id``), so ``slice_index`` never decreases as ``seq`` grows.
+    by the other columns), so ``slice_index`` never decreases as ``seq`` grows.
     """
     if slice_micros % bucket_micros:
         raise ValueError("the slice width must be a multiple of the bucket width")
@@ -94,7 +94,8 @@ def with_send_order(trips: DataFrame, slice_micros: int = SLICE_MICROS,
     offsets = (counts.join(slices, "_slice")
                .select("_bucket", (F.col("_slice_offset") + F.col("_in_slice")).alias("_offset")))
 
-    in_bucket = Window.partitionBy("_bucket").orderBy("start_time", "trip_id")
+    # Every column breaks ties, so a retried task numbers revised rows the same way.
+    in_bucket = Window.partitionBy("_bucket").orderBy("start_time", *[c for c in TRIP_COLUMNS if c != "start_time"])
     slice_start = _micros_to_ts(t0 + F.col("slice_index") * F.lit(slice_micros))
     return (base.join(offsets, "_bucket")
             .withColumn("seq", (F.row_number().over(in_bucket) + F.col("_offset")).cast("long"))
