@@ -25,7 +25,8 @@ from ridepulse.sources.tables import (read_lookup_requests, read_metric_objects,
                                       read_trip_history, read_trip_messages)
 from ridepulse.sources.topic import read_topic_dump_stream
 from ridepulse.streaming.debug_stream import start_debug_projection
-from ridepulse.streaming.metric_streams import QUARANTINE, start_metric_queries
+from ridepulse.streaming.metric_streams import (CLASSIFIED, run_trip_metrics_pipeline,
+                                               start_metric_queries)
 from ridepulse.streaming.replay import replay_metrics
 from ridepulse.streaming.segment_stream import start_segment_query
 from ridepulse.streaming.sinks import EXACT_TIME_FORMAT, UNTIL_CAUGHT_UP, await_all
@@ -251,19 +252,20 @@ def location_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three metric streams and the quarantine from one topic, run until caught up.
+    """The three metric streams from one read and one parse of the topic, run until caught up.
 
-    Returns what each sink holds: family, stored rows, trips counted, and the
-    first and last window start.
+    Returns what the job wrote: per family the stored rows, trips counted and
+    first and last window start, and the number of quarantined messages.
     """
-    sink, _ = _stream_metrics(spark, tables_dir, list(FAMILIES))
-    parts = [read_family_directory(spark, f"{sink}/{fam.prefix}", fam)
+    work = new_work_dir(spark, "trip-metrics-job")
+    run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                              f"{work}/checkpoints", trigger=UNTIL_CAUGHT_UP)
+    parts = [read_family_directory(spark, f"{work}/sink/{fam.prefix}", fam)
              .agg(F.lit(name).alias("family"), F.count(F.lit(1)).alias("rows"),
                   F.sum("trip_count").alias("trips"), F.min("window_start").alias("first_window_start"),
                   F.max("window_start").alias("last_window_start"))
              for name, fam in FAMILIES.items()]
-    quarantine = (spark.read.schema("partition int, offset long, arrival timestamp, value string, reason string")
-                  .option("timestampFormat", EXACT_TIME_FORMAT).json(f"{sink}/{QUARANTINE}")
+    quarantine = (spark.read.parquet(f"{work}/sink/{CLASSIFIED}").where(~F.col("accepted"))
                   .agg(F.lit("quarantine").alias("family"), F.count(F.lit(1)).alias("rows"),
                        F.lit(None).cast("long").alias("trips"),
                        F.lit(None).cast("timestamp").alias("first_window_start"),
