@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ridepulse.functions.decode import (decode_trip_messages, reject_trip_messages,
                                         segment_records as strict_segment_records)
-from ridepulse.operators import lateness, lookups, metrics, replay, segments
+from ridepulse.operators import lateness, lookups, metrics, quality, replay, segments
 from ridepulse.session import new_work_dir
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
                                             list_data_files, read_family_directory,
@@ -111,6 +111,11 @@ def topic_location_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topic_metrics(spark, tables_dir, LOCATION)
 
 
+def trip_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per reason and arrival hour, with their share of that hour's messages."""
+    return quality.reject_summary(read_trip_messages(spark, tables_dir))
+
+
 def late_trip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip messages a 30-second watermark on the topic would find too late."""
     return lateness.late_trips(decode_trip_messages(read_trip_messages(spark, tables_dir)))

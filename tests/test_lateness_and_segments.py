@@ -8,8 +8,9 @@ from collections import defaultdict
 
 import pytest
 
-from ridepulse.functions.decode import decode_trip_messages, segment_records
+from ridepulse.functions.decode import decode_trip_messages, reject_trip_messages, segment_records
 from ridepulse.operators.lateness import late_trips
+from ridepulse.operators.quality import reject_summary
 from ridepulse.operators.segments import SEGMENT_KEYS, fan_out_segments, segment_metrics
 from ridepulse.sources.tables import read_trip_messages
 
@@ -81,3 +82,18 @@ def test_fan_out_equals_single_segments(spark, small_dir):
         for r in segment_metrics(records, key).collect():
             single[(segment, None if r[key] is None else str(r[key]), r["window_start"])] = r["count"]
     assert fanned == single
+
+
+def test_reject_summary_counts_every_reject(spark, odd_dir):
+    messages = read_trip_messages(spark, odd_dir)
+    want = defaultdict(int)
+    totals = defaultdict(int)
+    hour = dt.timedelta(hours=1)
+    for r in messages.select("timestamp").collect():
+        totals[EPOCH + (r["timestamp"] - EPOCH) // hour * hour] += 1
+    for r in reject_trip_messages(messages).collect():
+        want[(EPOCH + (r["arrival"] - EPOCH) // hour * hour, r["reason"])] += 1
+    got = {(r["window_start"], r["reason"]): (r["rejected"], r["share"]) for r in reject_summary(messages).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    for (start, _), (n, share) in got.items():
+        assert math.isclose(share, n / totals[start])

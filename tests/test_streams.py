@@ -16,7 +16,8 @@ from ridepulse.functions.decode import decode_trip_messages
 from ridepulse.operators.metrics import window_metrics
 from ridepulse.schemas import TOPIC_MESSAGE
 from ridepulse.sources.metric_store import DRIVER, read_family_directory
-from ridepulse.streaming.metric_streams import QUARANTINE, start_metric_queries
+from ridepulse.streaming.metric_streams import (CLASSIFIED, QUARANTINE, run_trip_metrics_pipeline,
+                                               start_metric_queries)
 from ridepulse.streaming.sinks import UNTIL_CAUGHT_UP, await_all
 
 DAY = dt.datetime(2024, 1, 1)
@@ -107,3 +108,19 @@ def test_stream_equals_batch_on_closed_windows(spark, scratch):
     want = {(r["driver_id"], r["window_start"].minute): r["trip_count"]
             for r in batch.collect() if r["window_end"] <= DAY + dt.timedelta(minutes=11, seconds=30)}
     assert streamed == want
+
+
+def test_pipeline_parses_once_and_matches_single_queries(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    topic.append([payload("a", 1), payload("b", 2), "{broken"])
+    topic.append([payload("a", 6), payload("c", 7, 1.5)])
+    topic.append([payload("b", 12), payload("a", 12).replace('"price": 3.0', '"price": "n/a"')])
+    single = run(spark, topic, f"{scratch}/single")
+    run_trip_metrics_pipeline(spark, topic.stream(), f"{scratch}/pipe/sink", f"{scratch}/pipe/ck",
+                              trigger=UNTIL_CAUGHT_UP)
+    classified = spark.read.parquet(f"{scratch}/pipe/sink/{CLASSIFIED}")
+    assert classified.count() == 7
+    assert sorted(r["reason"] for r in classified.where("NOT accepted").collect()) == ["bad_price", "not_object"]
+    piped = {(r["driver_id"], r["window_start"].minute): r["trip_count"]
+             for r in read_family_directory(spark, f"{scratch}/pipe/sink/{DRIVER.prefix}", DRIVER).collect()}
+    assert piped == single == {("a", 0): 1, ("b", 0): 1, ("a", 5): 1, ("c", 5): 1}
