@@ -16,6 +16,7 @@ the group width, not a function of the data size.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +29,30 @@ from ridepulse.streaming.sinks import UNTIL_CAUGHT_UP, await_all, start_json_sin
 SLICES_PER_BATCH = 288  # one day of 5-minute slices per micro-batch
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a finished Parquet write (its job committed)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def replay_metrics(spark: SparkSession, trips: DataFrame, families, work_dir: str,
                    slices_per_batch: int = SLICES_PER_BATCH, slice_micros: int = SLICE_MICROS,
                    delay: str = WATERMARK_DELAY) -> dict[str, str]:
-    """Replay ``trips`` into the metric streams; returns each family's sink folder."""
+    """Replay ``trips`` into the metric streams; returns each family's sink folder.
+
+    Re-running with the same ``work_dir`` resumes: the staged history and every
+    group already fed are kept (each group has its own folder, written once),
+    and the metric queries continue from their checkpoints, so a restart
+    neither loses nor repeats a group.
+    """
     staged_dir, feed_dir = f"{work_dir}/staged", f"{work_dir}/feed"
-    group = F.floor(F.col("slice_index") / F.lit(slices_per_batch)).cast("long")
-    (with_slice(trips, slice_micros).select(*TRIP_COLUMNS, group.alias("replay_group"))
-     .write.partitionBy("replay_group").parquet(staged_dir))
+    if not _complete(spark, staged_dir):
+        group = F.floor(F.col("slice_index") / F.lit(slices_per_batch)).cast("long")
+        (with_slice(trips, slice_micros).select(*TRIP_COLUMNS, group.alias("replay_group"))
+         .write.mode("overwrite").partitionBy("replay_group").parquet(staged_dir))
     staged = spark.read.parquet(staged_dir)
     last = staged.agg(F.max("replay_group")).first()[0]
     sinks = {family(f).name: f"{work_dir}/sink/{family(f).prefix}" for f in families}
@@ -43,9 +60,12 @@ def replay_metrics(spark: SparkSession, trips: DataFrame, families, work_dir: st
         return sinks
     schema = staged.select(*TRIP_COLUMNS).schema
     for index in range(last + 1):
-        (staged.where(F.col("replay_group") == index).select(*TRIP_COLUMNS)
-         .write.mode("append").parquet(feed_dir))
-        trips_stream = spark.readStream.schema(schema).parquet(feed_dir)
+        group_dir = f"{feed_dir}/group-{index:06d}"
+        if not _complete(spark, group_dir):
+            (staged.where(F.col("replay_group") == index).select(*TRIP_COLUMNS)
+             .write.mode("overwrite").parquet(group_dir))
+        trips_stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                        .parquet(feed_dir))
         queries = [start_json_sink(metric_stream(trips_stream, f, delay), sinks[family(f).name],
                                    f"{work_dir}/checkpoints/{family(f).prefix}", UNTIL_CAUGHT_UP)
                    for f in families]

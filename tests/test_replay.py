@@ -12,10 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.functions.decode import decode_trip_messages
+from ridepulse.operators.metrics import closed_windows, window_metrics
 from ridepulse.operators.replay import (ordered_export, publish_messages, slice_counts,
                                         with_send_order, write_ordered_export)
 from ridepulse.schemas import TRIP, TRIP_COLUMNS
+from ridepulse.sources.metric_store import DRIVER, read_family_directory
 from ridepulse.sources.tables import read_trip_history
+from ridepulse.streaming.replay import replay_metrics
+from tests.frames import assert_same_rows, spark_rows
 
 FIVE_MIN = dt.timedelta(minutes=5)
 
@@ -87,3 +91,13 @@ def test_export_is_written_by_slice_in_time_order(spark, small_dir, scratch):
     for path in glob.glob(os.path.join(out, "slice_index=*", "*.parquet")):
         times = pq.read_table(path, columns=["start_time"]).column(0).to_pylist()
         assert times == sorted(times)
+
+
+def test_replay_resumes_without_repeating_rows(spark, small_dir, scratch):
+    trips = read_trip_history(spark, small_dir)
+    sinks = replay_metrics(spark, trips, ["driver"], scratch, slices_per_batch=200)
+    first = spark_rows(read_family_directory(spark, sinks["driver"], DRIVER))
+    replay_metrics(spark, trips, ["driver"], scratch, slices_per_batch=200)   # a restart on the same folder
+    assert_same_rows(spark_rows(read_family_directory(spark, sinks["driver"], DRIVER)), first)
+    want = closed_windows(window_metrics(trips, DRIVER), trips)
+    assert len(first) == want.count()
