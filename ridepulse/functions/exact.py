@@ -2,14 +2,25 @@
 
 Double sums depend on summation order, and rounding a double mean to two
 places disagrees across engines on ties (1.005 is 1.00499999... as a double).
-The metric families therefore aggregate in decimal: each input is taken at its
-shortest decimal form (Spark casts a double to decimal through its shortest
-string), summed exactly, and rounded HALF_UP, which for decimals is half away
-from zero. NaN and infinities are tracked beside the decimal sum, since a
-decimal cannot hold them.
-
-Inputs are held as decimal(38, 12): twelve decimal places and magnitudes below
-1e26, far beyond fares and distances.
+The metric families therefore aggregate exactly: each input is taken at its
+shortest decimal form, summed without error, and rounded half away from zero.
+NaN and infinities are tracked beside the sums, since decimals cannot hold them.
+
+Two paths keep this cheap:
+
+* **Fast path.** A value whose shortest decimal form has at most four decimal
+  places (fares, distances and minutes always do) is summed as a long count
+  of 1e-4 units. The test is exact: for ``|x| < 1e9`` the doubles are spaced
+  finer than 1e-4, so ``round(x * 1e4) / 1e4 == x`` holds exactly when ``x``
+  is the double nearest to a four-place decimal. Groups holding only such
+  values finish in integer arithmetic.
+* **Decimal path.** Any other finite value is cast to decimal(31, 12), which
+  Spark does through its shortest string, and split into its integer part and
+  its fraction in 1e-12 units, both summed as longs. Groups holding such values
+  finish in decimal. Magnitudes of 9e18 or more count as infinities.
+
+Every aggregation buffer slot is a long (or int), so the hash aggregate keeps
+its fixed-width fast path; the rounding work is done once per group.
 """
 
 from __future__ import annotations
@@ -18,44 +29,75 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-DECIMAL = DecimalType(38, 12)
+DECIMAL = DecimalType(31, 12)   # 19 integer digits hold any value below LONG_LIMIT
+UNITS = 10_000          # fast-path units per 1.0
+FAST_LIMIT = 1e9        # |x| below this has a double spacing finer than 1 / UNITS
+LONG_LIMIT = 9e18       # decimal-path values must keep their integer part in a long
+FRACTION = 10 ** 12     # decimal-path fraction units per 1.0
 _INF = float("inf")
 
 
-def _finite_decimal(c: Column) -> Column:
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(_INF)), c).cast(DECIMAL)
+def _units(c: Column) -> Column:
+    # rint, not round: Spark's round on doubles goes through BigDecimal. An exact
+    # .5 in x * UNITS means a fifth decimal place, which fails the check anyway.
+    return F.rint(c * F.lit(float(UNITS)))
+
+
+def _fast(c: Column) -> Column:
+    return (F.abs(c) < F.lit(FAST_LIMIT)) & (_units(c) / F.lit(float(UNITS)) == c)
+
+
+_NAN, _POS, _NEG = 4, 1, 2          # bits of the per-measure flags aggregate
 
 
 def exact_aggs(c: Column, name: str, how: str) -> list[Column]:
     """Partial aggregate columns for an exact ``sum`` or ``avg`` of double column ``c``.
 
-    Returns aggregates named ``{name}__v``, ``{name}__nan``, ``{name}__pinf``,
-    ``{name}__ninf``; pass them to :func:`exact_finish`.
+    Per measure: fast units, decimal-path integer and fraction sums,
+    NaN/infinity flags, and for a mean the count; pass them to :func:`exact_finish`.
     """
-    dec = _finite_decimal(c)
-    value = F.sum(dec) if how == "sum" else F.avg(dec)
-    return [
-        value.alias(f"{name}__v"),
-        F.bool_or(F.isnan(c)).alias(f"{name}__nan"),
-        F.bool_or(c == F.lit(_INF)).alias(f"{name}__pinf"),
-        F.bool_or(c == F.lit(-_INF)).alias(f"{name}__ninf"),
+    big = F.abs(c) >= F.lit(LONG_LIMIT)
+    finite = ~F.isnan(c) & ~big
+    fast = _fast(c)
+    dec = F.when(finite & ~fast, c.cast(DECIMAL))
+    whole = F.floor(dec)
+    flags = (F.when(F.isnan(c), F.lit(_NAN)).when(big & (c > 0), F.lit(_POS))
+             .when(big & (c < 0), F.lit(_NEG)).otherwise(F.lit(0)))
+    aggs = [
+        F.sum(F.when(fast, _units(c).cast("long"))).alias(f"{name}__units"),
+        F.sum(whole.cast("long")).alias(f"{name}__whole"),
+        F.sum(((dec - whole) * F.lit(FRACTION).cast("decimal(13,0)")).cast("long")).alias(f"{name}__frac"),
+        F.bit_or(flags).alias(f"{name}__flags"),
     ]
+    if how == "avg":
+        aggs.append(F.count(F.when(finite, F.lit(1))).alias(f"{name}__n"))
+    return aggs
 
 
-def exact_finish(name: str, places: int = 2) -> Column:
+def exact_finish(name: str, how: str = "sum", places: int = 2) -> Column:
     """The rounded double from :func:`exact_aggs` columns.
 
     Null when no input was non-null; NaN when any input was NaN (or both
     infinities occur); an infinity when one occurs; otherwise the exact
-    decimal result rounded half away from zero.
+    result rounded half away from zero to ``places``: in integer arithmetic
+    when every value took the fast path, else in decimal.
     """
-    v, nan, pinf, ninf = (F.col(f"{name}__{s}") for s in ("v", "nan", "pinf", "ninf"))
-    return (F.when(nan | (pinf & ninf), F.lit(float("nan")))
-            .when(pinf, F.lit(_INF))
-            .when(ninf, F.lit(-_INF))
-            .otherwise(F.round(v, places).cast("double"))
+    units, whole, frac, flags = (F.col(f"{name}__{s}") for s in ("units", "whole", "frac", "flags"))
+    bit = {k: (flags.bitwiseAND(F.lit(v)) != 0) for k, v in (("nan", _NAN), ("pos", _POS), ("neg", _NEG))}
+    step = UNITS // 10 ** places                     # fast-path units per result step
+    count = f"{name}__n" if how == "avg" else "1"
+    # |units| / (step * count), rounded half up, in long arithmetic
+    magnitude = F.expr(f"(abs({name}__units) * 2 + {step} * {count}) div ({2 * step} * {count})")
+    fast = (F.signum(units).cast("long") * magnitude).cast("double") / F.lit(float(10 ** places))
+    total = (whole.cast("decimal(20,0)")
+             + frac.cast("decimal(20,0)") * F.lit("0.000000000001").cast("decimal(13,12)")
+             + F.coalesce(units, F.lit(0)).cast("decimal(22,0)") * F.lit("0.0001").cast("decimal(5,4)"))
+    value = total if how == "sum" else total / F.col(f"{name}__n").cast("decimal(20,0)")
+    slow = F.round(value, places).cast("double")
+    return (F.when(bit["nan"] | (bit["pos"] & bit["neg"]), F.lit(float("nan")))
+            .when(bit["pos"], F.lit(_INF))
+            .when(bit["neg"], F.lit(-_INF))
+            .when(units.isNull() & whole.isNull(), F.lit(None).cast("double"))
+            .when(whole.isNull(), fast)
+            .otherwise(slow)
             .alias(name))
-
-
-def helper_columns(names: list[str]) -> list[str]:
-    return [f"{n}__{s}" for n in names for s in ("v", "nan", "pinf", "ninf")]

@@ -51,7 +51,8 @@ def window_metrics(trips: DataFrame, fam: str | MetricFamily, width: str = WINDO
     grouped = (trips.where(F.col("start_time").isNotNull())
                .groupBy(*fam.keys, F.window("start_time", width).alias("w"))
                .agg(*aggs))
-    return grouped.select(*fam.keys, "trip_count", *[exact_finish(m) for m in measures],
+    return grouped.select(*fam.keys, "trip_count",
+                          *[exact_finish(m, how) for m, (_, how) in measures.items()],
                           F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 

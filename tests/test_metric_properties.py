@@ -19,7 +19,8 @@ FIVE = dt.timedelta(minutes=5)
 
 measure = st.one_of(st.none(), st.just(float("nan")),
                     st.integers(min_value=-5000, max_value=200000).map(lambda c: c / 100),
-                    st.floats(min_value=0, max_value=1000, allow_nan=False).map(lambda x: round(x, 3)))
+                    st.floats(min_value=0, max_value=1000, allow_nan=False).map(lambda x: round(x, 3)),
+                    st.floats(min_value=-1000, max_value=1000, allow_nan=False))   # many decimal places
 trip = st.tuples(
     st.sampled_from(["D1", "D2", "d1", "D1 ", None]),
     st.sampled_from(["P1", "P2", None]),
@@ -41,7 +42,8 @@ def rounded(values, how):
         return "nan"
     if not present:
         return None
-    total = sum(Decimal(repr(v)) for v in present)
+    # inputs are taken at their shortest decimal form, held to twelve places
+    total = sum(Decimal(repr(v)).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP) for v in present)
     value = total / len(present) if how == "avg" else total
     return float(value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
