@@ -42,6 +42,14 @@ def build_session(master: str = "local[*]", app_name: str = "ridepulse",
     return builder.getOrCreate()
 
 
+def session_cores(spark: SparkSession) -> int:
+    """Default parallelism of the session (Spark Connect sessions read it from the conf)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # a Spark Connect session has no SparkContext
+        return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -50,16 +58,23 @@ def shared_root(spark: SparkSession) -> str:
     registered as the checkpoint folder; on a cluster that is an error, since a
     machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        sc = None
+    base = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3A, ...) that all executors and the driver can reach")
         base = tempfile.mkdtemp(prefix="ridepulse-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        if sc:
+            sc.setCheckpointDir(base)
+            base = sc.getCheckpointDir() or base
+        else:
+            spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.schemas import LOOKUP_REQUEST, METRIC_OBJECT, TOPIC_MESSAGE, TRIP
+from ridepulse.session import session_cores
 
 TABLE_SCHEMAS = {
     "trip_log": TRIP,
@@ -40,10 +41,12 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     has cores, the rows are spread evenly first. On large inputs the scan
     already has more splits than cores and nothing is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = session_cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session cannot see the scan's splits
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

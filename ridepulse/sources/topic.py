@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.schemas import TOPIC_MESSAGE
+from ridepulse.session import session_cores
 from ridepulse.sources.tables import table_path
 
 TRIP_TOPIC = "trip_topic"
@@ -48,7 +49,7 @@ def as_messages(kafka_frame: DataFrame) -> DataFrame:
 def read_topic_stream(spark: SparkSession, servers: str, topic: str = TRIP_TOPIC,
                       **options: str) -> DataFrame:
     """The live trip topic as a streaming DataFrame (needs the Kafka connector on the classpath)."""
-    options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
+    options.setdefault("min_partitions", session_cores(spark))
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, **options))
     return as_messages(reader.load())
 
@@ -67,7 +68,7 @@ def read_topic_dump_stream(spark: SparkSession, tables_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, "trip_messages")
-    return reader.parquet(path.rsplit("/", 1)[0]).repartition(spark.sparkContext.defaultParallelism)
+    return reader.parquet(path.rsplit("/", 1)[0]).repartition(session_cores(spark))
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str = TRIP_TOPIC) -> None:
