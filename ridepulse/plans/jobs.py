@@ -25,8 +25,7 @@ from ridepulse.sources.tables import (read_lookup_requests, read_metric_objects,
                                       read_trip_history, read_trip_messages)
 from ridepulse.sources.topic import read_topic_dump_stream
 from ridepulse.streaming.debug_stream import start_debug_projection
-from ridepulse.streaming.metric_streams import (CLASSIFIED, run_trip_metrics_pipeline,
-                                               start_metric_queries)
+from ridepulse.streaming.metric_streams import CLASSIFIED, run_trip_metrics_pipeline
 from ridepulse.streaming.replay import replay_metrics
 from ridepulse.streaming.segment_stream import start_segment_query
 from ridepulse.streaming.sinks import EXACT_TIME_FORMAT, UNTIL_CAUGHT_UP, await_all
@@ -229,18 +228,11 @@ def lookup_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming jobs
 
 
-def _stream_metrics(spark: SparkSession, tables_dir: str, families) -> tuple[str, list]:
-    work = new_work_dir(spark, "metric-streams")
-    messages = read_topic_dump_stream(spark, tables_dir)
-    queries = start_metric_queries(messages, f"{work}/sink", f"{work}/checkpoints",
-                                   families=families, trigger=UNTIL_CAUGHT_UP)
-    await_all(queries)
-    return f"{work}/sink", queries
-
-
 def _metric_stream_job(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
-    sink, _ = _stream_metrics(spark, tables_dir, [fam.name])
-    return read_family_directory(spark, f"{sink}/{fam.prefix}", fam)
+    work = new_work_dir(spark, f"{fam.name}-metrics-stream")
+    run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                              f"{work}/checkpoints", families=[fam.name], trigger=UNTIL_CAUGHT_UP)
+    return read_family_directory(spark, f"{work}/sink/{fam.prefix}", fam)
 
 
 def driver_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
