@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from ridepulse.functions.decode import (decode_trip_messages, reject_trip_messages,
                                         segment_records as strict_segment_records)
 from ridepulse.operators import lateness, lookups, metrics, quality, replay, segments
-from ridepulse.session import new_work_dir
+from ridepulse.session import new_work_dir, state_partitions
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
                                             list_data_files, read_family_directory,
                                             require_data_files, scan_family)
@@ -230,8 +230,9 @@ def lookup_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _metric_stream_job(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     work = new_work_dir(spark, f"{fam.name}-metrics-stream")
-    run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
-                              f"{work}/checkpoints", families=[fam.name], trigger=UNTIL_CAUGHT_UP)
+    with state_partitions(spark):
+        run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                                  f"{work}/checkpoints", families=[fam.name], trigger=UNTIL_CAUGHT_UP)
     return read_family_directory(spark, f"{work}/sink/{fam.prefix}", fam)
 
 
@@ -255,8 +256,9 @@ def trip_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     first and last window start, and the number of quarantined messages.
     """
     work = new_work_dir(spark, "trip-metrics-job")
-    run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
-                              f"{work}/checkpoints", trigger=UNTIL_CAUGHT_UP)
+    with state_partitions(spark):
+        run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                                  f"{work}/checkpoints", trigger=UNTIL_CAUGHT_UP)
     parts = [read_family_directory(spark, f"{work}/sink/{fam.prefix}", fam)
              .agg(F.lit(name).alias("family"), F.count(F.lit(1)).alias("rows"),
                   F.sum("trip_count").alias("trips"), F.min("window_start").alias("first_window_start"),
@@ -293,9 +295,10 @@ SEGMENT_SINK_SCHEMA = ("segment_key string, window_start timestamp, window_end t
 def segment_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four segments from one read of the topic, one folder per segment."""
     work = new_work_dir(spark, "segment-stream")
-    query = start_segment_query(read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
-                                f"{work}/checkpoint", UNTIL_CAUGHT_UP)
-    await_all([query])
+    with state_partitions(spark):
+        query = start_segment_query(read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                                    f"{work}/checkpoint", UNTIL_CAUGHT_UP)
+        await_all([query])
     rows = (spark.read.schema(SEGMENT_SINK_SCHEMA).option("timestampFormat", EXACT_TIME_FORMAT)
             .json(f"{work}/sink"))
     return rows.select("segment", "segment_key", "window_start", "window_end", "count",
@@ -304,7 +307,8 @@ def segment_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     work = new_work_dir(spark, f"replay-{fam.name}")
-    sinks = replay_metrics(spark, read_trip_history(spark, tables_dir), [fam.name], work)
+    with state_partitions(spark):
+        sinks = replay_metrics(spark, read_trip_history(spark, tables_dir), [fam.name], work)
     return read_family_directory(spark, sinks[fam.name], fam)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,23 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` at its first start and keeps it in its
+    checkpoint. Batch jobs can leave that setting high and let adaptive
+    execution coalesce; a stream cannot, and every micro-batch then touches
+    every state partition. By default ``n`` is the cluster's core count. The
+    session's setting is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n or session_cores(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -15,6 +15,7 @@ import time
 from ridepulse.functions.decode import decode_trip_messages
 from ridepulse.operators.metrics import window_metrics
 from ridepulse.schemas import TOPIC_MESSAGE
+from ridepulse.session import state_partitions
 from ridepulse.sources.metric_store import DRIVER, read_family_directory
 from ridepulse.streaming.metric_streams import (CLASSIFIED, QUARANTINE, run_trip_metrics_pipeline,
                                                start_metric_queries)
@@ -124,3 +125,11 @@ def test_pipeline_parses_once_and_matches_single_queries(spark, scratch):
     piped = {(r["driver_id"], r["window_start"].minute): r["trip_count"]
              for r in read_family_directory(spark, f"{scratch}/pipe/sink/{DRIVER.prefix}", DRIVER).collect()}
     assert piped == single == {("a", 0): 1, ("b", 0): 1, ("a", 5): 1, ("c", 5): 1}
+
+
+def test_state_partitions_are_restored(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with state_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
