@@ -34,7 +34,10 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
 # Raw text of the non-numeric tokens (NaN, Infinity) that the reader tolerates.
 _NON_NUMERIC_TOKEN = r'^"[+-]?(NaN|Infinity|INF)"$'
 _BARE_NAN = '"NaN"'
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal, or the scientific form in which the reader writes a JSON number
+# token as text (Java's d.dddE-n); a JSON string in any other exponent form is not
+# a plain decimal.
+_DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|-?[0-9]\.[0-9]+E-?[0-9]+)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 
 

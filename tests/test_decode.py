@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -27,7 +28,6 @@ def frame(spark, values):
 
 def with_field(name, raw):
     """GOOD with one field's JSON text replaced (or removed when raw is None)."""
-    import json
     obj = json.loads(GOOD)
     if raw is None:
         obj.pop(name)
@@ -155,3 +155,9 @@ def test_segment_records_need_keys_and_measures(spark):
     assert [r["vehicle_type"] for r in rows][:3] == ["car", "car", "car"]
     assert rows[0]["region"] == "17" and rows[3]["region"] is None
     assert rows[4]["driver_id"] is None
+
+
+def test_exponents_only_as_number_tokens(spark):
+    number = decode_trip_messages(frame(spark, [with_field("price", "1e-5")])).collect()
+    assert number[0]["price"] == 1e-5
+    assert reasons(spark, [with_field("price", '"1e-5"')]) == ["bad_price"]
