@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.functions.decode import decode_trip_messages, project_passenger_price, segment_records
@@ -23,10 +24,12 @@ def _same(a: dict | None, b: dict) -> bool:
                for x, y in ((a[k], b[k]) for k in a))
 
 
-def test_driver_stream_equals_batch_where_nothing_was_late(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_driver_stream_equals_batch_where_nothing_was_late(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
     streamed = {(r["driver_id"], r["window_start"]): r.asDict()
-                for r in jobs.driver_metrics_stream(spark, small_dir).collect()}
-    trips = decode_trip_messages(read_trip_messages(spark, small_dir)).cache()
+                for r in jobs.driver_metrics_stream(spark, tables_dir).collect()}
+    trips = decode_trip_messages(read_trip_messages(spark, tables_dir)).cache()
     batch = {(r["driver_id"], r["window_start"]): r.asDict()
              for r in window_metrics(trips, DRIVER).collect()}
     horizon = trips.agg(F.max("start_time")).first()[0] - dt.timedelta(seconds=30)
