@@ -26,7 +26,9 @@ def test_job_matches_reference_sql(spark, request, name, which):
 
 
 @pytest.mark.parametrize("name", sorted(STREAMED))
-def test_replay_matches_reference_sql(spark, small_dir, name):
-    got = getattr(jobs, name)(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_replay_matches_reference_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    got = getattr(jobs, name)(spark, tables_dir)
     cols = got.columns
-    assert_same_rows(spark_rows(got, cols), duck_rows(small_dir, reference_sql(name), cols))
+    assert_same_rows(spark_rows(got, cols), duck_rows(tables_dir, reference_sql(name), cols))
