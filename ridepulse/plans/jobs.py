@@ -62,10 +62,12 @@ def driver_metrics_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_metrics_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch 5-minute passenger metrics over the whole history, every window included."""
     return metrics.window_metrics(read_trip_history(spark, tables_dir), PASSENGER)
 
 
 def location_metrics_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch 5-minute origin-destination metrics over the whole history, every window included."""
     return metrics.window_metrics(read_trip_history(spark, tables_dir), LOCATION)
 
 
@@ -103,10 +105,12 @@ def topic_driver_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_passenger_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained topic reprocessed in batch into passenger metrics; nothing is late."""
     return _topic_metrics(spark, tables_dir, PASSENGER)
 
 
 def topic_location_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained topic reprocessed in batch into origin-destination metrics; nothing is late."""
     return _topic_metrics(spark, tables_dir, LOCATION)
 
 
@@ -134,14 +138,17 @@ def segment_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_passenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing-time 5-minute aggregates per passenger, windowed on arrival."""
     return _segment(spark, tables_dir, "passenger")
 
 
 def segment_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing-time 5-minute aggregates per region (origin zone as text), windowed on arrival."""
     return _segment(spark, tables_dir, "region")
 
 
 def segment_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing-time 5-minute aggregates per vehicle type, windowed on arrival."""
     return _segment(spark, tables_dir, "vehicle")
 
 
@@ -176,10 +183,12 @@ def driver_metric_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_metric_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored passenger metric row of the committed files."""
     return _store_scan(spark, tables_dir, PASSENGER)
 
 
 def location_metric_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored origin-destination metric row of the committed files."""
     return _store_scan(spark, tables_dir, LOCATION)
 
 
@@ -197,11 +206,13 @@ def driver_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored windows of one passenger (the corporate account), no time bounds."""
     rows = scan_family(read_metric_objects(spark, tables_dir), PASSENGER)
     return lookups.passenger_lookup(rows, SAMPLE_PASSENGER)
 
 
 def location_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored origin-destination windows leaving the busiest zone, any destination, no bounds."""
     rows = scan_family(read_metric_objects(spark, tables_dir), LOCATION)
     return lookups.location_lookup(rows, start_location_id=SAMPLE_ORIGIN)
 
@@ -242,10 +253,12 @@ def driver_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger metrics from the topic as a stream: closed windows, each written once."""
     return _metric_stream_job(spark, tables_dir, PASSENGER)
 
 
 def location_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination metrics from the topic as a stream: closed windows, each written once."""
     return _metric_stream_job(spark, tables_dir, LOCATION)
 
 
@@ -318,8 +331,10 @@ def replayed_driver_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replayed_passenger_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger metrics backfilled by replaying the history through the stream path."""
     return _replayed(spark, tables_dir, PASSENGER)
 
 
 def replayed_location_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination metrics backfilled by replaying the history through the stream path."""
     return _replayed(spark, tables_dir, LOCATION)
