@@ -10,9 +10,12 @@ text makes the request invalid. Stored rows are returned as they are: no
 re-aggregation, repeats kept, order open. No row is the not-found outcome.
 
 The batch form joins the request log to the stored rows. Each family is joined
-on its key plus a salt: stored rows spread over ``salt_buckets`` salts by a
-hash, each request is repeated once per salt. A hot key (a partner fleet asked
-for in a fifth of requests) is thereby split over many tasks instead of one.
+on its key plus a salt. Keys holding more than ``hot_rows`` stored rows are hot:
+their rows spread over ``salt_buckets`` salts by a hash and their requests are
+repeated once per salt, so a hot key (a partner fleet asked for in a fifth of
+requests) is split over many tasks instead of one. Other keys keep salt 0 and
+their requests are not repeated. The hot-key table has at most
+``stored rows / hot_rows`` entries.
 Location requests with a missing origin or destination match on key variants:
 each stored row is offered under its (origin, destination), (origin, any),
 (any, destination) and (any, any) keys, so every request kind is an equi-join.
@@ -27,6 +30,7 @@ from ridepulse.functions.timetext import bound_literal, parse_bound, parse_bound
 from ridepulse.sources.metric_store import DRIVER, LOCATION, PASSENGER, MetricsNotFound
 
 SALT_BUCKETS = 16
+HOT_ROWS = 1_000_000   # a key with more stored rows than this is spread over the salts
 
 BATCH_COLUMNS = ["request_id", "route", "entity_id", "start_location_id", "end_location_id",
                  "window_start", "window_end", "trip_count", "avg_value", "total_distance",
@@ -85,68 +89,97 @@ def _contained(stored: DataFrame, req: DataFrame) -> Column:
             & (req["_hi"].isNull() | (stored["window_end"] <= req["_hi"])))
 
 
-def _salted_requests(req: DataFrame, buckets: int, *cols) -> DataFrame:
-    return req.select("request_id", "route", "_lo", "_hi", *cols,
-                      F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
+def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """Join keys with more than ``hot_rows`` stored rows (at most rows / hot_rows of them).
+
+    Key columns come back as ``_h0, _h1, ...`` so joining them back is unambiguous.
+    """
+    return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > hot_rows)
+            .select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot")))
+
+
+def _mark_hot(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    on = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    return frame.join(hot, cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
+
+
+def _salt_rows(rows: DataFrame, keys: list[str], hot: DataFrame, buckets: int, *hashed: str) -> DataFrame:
+    salt = F.when(F.col("_hot"), _salt(*hashed, buckets=buckets)).otherwise(F.lit(0))
+    return _mark_hot(rows, keys, hot).withColumn("_ssalt", salt).drop("_hot")
+
+
+def _salted_requests(req: DataFrame, buckets: int, keys: list[str], hot: DataFrame, *cols) -> DataFrame:
+    picked = req.select("request_id", "route", "_lo", "_hi", *cols)
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return _mark_hot(picked, keys, hot).withColumn("_salt", F.explode(salts)).drop("_hot")
 
 
 def _entity_matches(parsed: DataFrame, stored: DataFrame, route: str, key: str,
-                    total: str, buckets: int) -> DataFrame:
-    req = _salted_requests(parsed.where((F.col("route") == route) & F.col("_valid")), buckets,
-                           F.col("entity_id").alias("_key"))
-    rows = stored.select("*", F.col(key).alias("_skey"),
-                         _salt(key, "window_start", "trip_count", total, buckets=buckets).alias("_ssalt"))
-    joined = rows.join(req, (rows["_skey"] == req["_key"]) & (rows["_ssalt"] == req["_salt"])
+                    total: str, buckets: int, hot_rows: int) -> DataFrame:
+    rows = stored.withColumn("_key", F.col(key))
+    hot = _hot_keys(rows, ["_key"], hot_rows)
+    req = _salted_requests(parsed.where((F.col("route") == route) & F.col("_valid"))
+                           .withColumn("_key", F.col("entity_id")), buckets, ["_key"], hot, "_key")
+    rows = _salt_rows(rows, ["_key"], hot, buckets, key, "window_start", "trip_count", total)
+    joined = rows.join(req, (rows["_key"] == req["_key"]) & (rows["_ssalt"] == req["_salt"])
                        & _contained(rows, req))
     return joined.select(
-        "request_id", "route", F.col(key).alias("entity_id"),
+        "request_id", "route", rows[key].alias("entity_id"),
         F.lit(None).cast("int").alias("start_location_id"),
         F.lit(None).cast("int").alias("end_location_id"),
-        "window_start", "window_end", "trip_count",
-        F.col("avg_duration").alias("avg_value"), "total_distance",
-        F.col(total).alias("total_amount"))
+        rows["window_start"], rows["window_end"], rows["trip_count"],
+        rows["avg_duration"].alias("avg_value"), rows["total_distance"],
+        rows[total].alias("total_amount"))
 
 
-def _location_matches(parsed: DataFrame, stored: DataFrame, buckets: int) -> DataFrame:
+def _location_matches(parsed: DataFrame, stored: DataFrame, buckets: int, hot_rows: int) -> DataFrame:
     s, e = F.col("start_location_id"), F.col("end_location_id")
-    kind = s.isNotNull().cast("int") * 2 + e.isNotNull().cast("int")
-    req = _salted_requests(parsed.where((F.col("route") == "location") & F.col("_valid")), buckets,
-                           kind.alias("_kind"), s.alias("_ks"), e.alias("_ke"))
     none = F.lit(None).cast("int")
     variants = F.array(
         F.struct(F.lit(3).alias("_vkind"), s.alias("_vs"), e.alias("_ve")),
         F.struct(F.lit(2).alias("_vkind"), s.alias("_vs"), none.alias("_ve")),
         F.struct(F.lit(1).alias("_vkind"), none.alias("_vs"), e.alias("_ve")),
         F.struct(F.lit(0).alias("_vkind"), none.alias("_vs"), none.alias("_ve")))
-    rows = stored.select(
-        "*", _salt("start_location_id", "end_location_id", "window_start", "trip_count",
-                   "total_revenue", buckets=buckets).alias("_ssalt"),
-        F.inline(variants))
-    joined = rows.join(req, (rows["_vkind"] == req["_kind"]) & rows["_vs"].eqNullSafe(req["_ks"])
-                       & rows["_ve"].eqNullSafe(req["_ke"]) & (rows["_ssalt"] == req["_salt"])
-                       & _contained(rows, req))
+    keys = ["_vkind", "_vs", "_ve"]
+    rows = stored.select("*", F.inline(variants))
+    hot = _hot_keys(rows, keys, hot_rows)
+    kind = s.isNotNull().cast("int") * 2 + e.isNotNull().cast("int")
+    req = _salted_requests(parsed.where((F.col("route") == "location") & F.col("_valid"))
+                           .select("*", kind.alias("_vkind"), s.alias("_vs"), e.alias("_ve")),
+                           buckets, keys, hot, *keys)
+    rows = _salt_rows(rows, keys, hot, buckets, "start_location_id", "end_location_id",
+                      "window_start", "trip_count", "total_revenue")
+    joined = rows.join(req, [rows[k].eqNullSafe(req[k]) for k in keys]
+                       + [rows["_ssalt"] == req["_salt"], _contained(rows, req)])
     return joined.select(
         "request_id", "route", F.lit(None).cast("string").alias("entity_id"),
-        rows["start_location_id"], rows["end_location_id"], "window_start", "window_end",
-        "trip_count", F.col("avg_distance").alias("avg_value"),
+        rows["start_location_id"], rows["end_location_id"], rows["window_start"],
+        rows["window_end"], rows["trip_count"], rows["avg_distance"].alias("avg_value"),
         F.lit(None).cast("double").alias("total_distance"),
-        F.col("total_revenue").alias("total_amount"))
+        rows["total_revenue"].alias("total_amount"))
 
 
 def lookup_batch(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                 location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                 location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS,
+                 hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per (request, stored row it returns); invalid and not-found requests give none."""
     parsed = _parsed_requests(requests)
-    return (_entity_matches(parsed, driver_rows, "driver", "driver_id", "total_revenue", salt_buckets)
+    return (_entity_matches(parsed, driver_rows, "driver", "driver_id", "total_revenue",
+                            salt_buckets, hot_rows)
             .unionByName(_entity_matches(parsed, passenger_rows, "passenger", "passenger_id",
-                                         "total_spent", salt_buckets))
-            .unionByName(_location_matches(parsed, location_rows, salt_buckets)))
+                                         "total_spent", salt_buckets, hot_rows))
+            .unionByName(_location_matches(parsed, location_rows, salt_buckets, hot_rows)))
 
 
 def lookup_outcomes(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                    location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                    location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS,
+                    hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per request: ``ok`` with its row count, ``not_found``, or ``invalid`` (an unreadable bound)."""
-    matched = (lookup_batch(requests, driver_rows, passenger_rows, location_rows, salt_buckets)
+    matched = (lookup_batch(requests, driver_rows, passenger_rows, location_rows, salt_buckets, hot_rows)
                .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")))
     parsed = _parsed_requests(requests)
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
