@@ -100,11 +100,13 @@ def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
 
 
 def _mark_hot(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Flag rows of hot keys. The hot table is broadcast: it holds at most
+    stored rows / hot_rows keys, a bound that does not grow with the key count."""
     on = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
     cond = on[0]
     for c in on[1:]:
         cond = cond & c
-    return frame.join(hot, cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
+    return frame.join(F.broadcast(hot), cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
 
 
 def _salt_rows(rows: DataFrame, keys: list[str], hot: DataFrame, buckets: int, *hashed: str) -> DataFrame:
