@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import bpe, licenses, quality, sharding, warc
+from ridepulse.llm import bpe, licenses, lm, minhash, quality, sharding, suffixes, warc
 from ridepulse.llm.tables import read_texts
 from ridepulse.session import new_work_dir
 
@@ -45,3 +45,19 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in one of 16 shards of nearly equal bytes."""
     return sharding.assign_shards(read_texts(spark, tables_dir)).withColumns(
         {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    left = suffixes.remove_repeats(read_texts(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the training documents."""
+    return lm.score_documents(read_texts(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return minhash.group_documents(read_texts(spark, tables_dir))
