@@ -16,8 +16,10 @@ import zstandard
 #: Documents are handled in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 1 << 20
 
+#: Bytes that separate words: ASCII white space, or all ASCII but letters and digits.
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -68,15 +70,16 @@ def powers(count: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the space-separated words of texts, A-Z lower-cased, in order.
+def words(data: np.ndarray, offsets: np.ndarray,
+          separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the words of texts, A-Z lower-cased, in order.
 
     Returns the 64-bit fingerprint of every word and, per text, the index of
     its first word (one more entry at the end).
     """
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACES[data]
+    inside = ~separators[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     before[offsets] = False

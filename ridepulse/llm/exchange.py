@@ -29,11 +29,15 @@ def count_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
     return int(total // chunk_bytes) + 1
 
 
+def chunk_of(doc_id: str, chunks: int) -> Column:
+    """The chunk that a document is dealt to."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(chunks)).cast("int")
+
+
 def deal(docs: DataFrame, chunks: int, *columns: str | Column) -> DataFrame:
     """The columns, dealt out by ``chunk``. Plans that use the result twice shuffle it once."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk")
-    return docs.select(chunk, *columns).repartition(partitions, "chunk")
+    return docs.select(chunk_of("doc_id", chunks).alias("chunk"), *columns).repartition(partitions, "chunk")
 
 
 def text_blocks(table: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import bpe, licenses, lm, minhash, quality, sharding, suffixes, warc
+from ridepulse.llm import bpe, contamination, licenses, lm, minhash, passages, quality, sharding, suffixes, warc
 from ridepulse.llm.tables import read_texts
 from ridepulse.session import new_work_dir
 
@@ -61,3 +61,13 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return minhash.group_documents(read_texts(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, edited copies included."""
+    return contamination.find_leaks(read_texts(spark, tables_dir), read_texts(spark, tables_dir, "benchmark"))
+
+
+def repeated_fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds in the same or an edited form."""
+    return passages.find_repeats(read_texts(spark, tables_dir))
