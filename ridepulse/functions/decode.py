@@ -1,11 +1,14 @@
 """Trip payload decoding rules.
 
-A payload is one flat JSON object. Spark's JSON reader hands every field over
-as its raw text when the target type is a string: a JSON string loses its
-quotes, a number or boolean keeps its JSON text, a nested value comes back as
-compact JSON, and a bare ``NaN`` (accepted by the reader) comes back as the
-quoted text ``"NaN"``. The rules below read the trip fields from that text, so
-one JSON parse per message serves the typed values and the rejection reason.
+A payload is one flat JSON object. It is parsed as the only element of an
+array, which Spark's reader refuses if anything follows the object. The reader
+hands every field over as text when the target type is a string: a JSON string
+loses its quotes, a number is rewritten (12.50 as 12.5, 1e7 as 1.0E7), a nested
+value comes back as compact JSON, and a bare ``NaN`` as the quoted text
+``"NaN"``. The rules below read the trip fields from that text, so one JSON
+parse per message serves the typed values and the rejection reason. In the few
+cases where the text alone can't tell a string from another value, the payload
+is searched for the field's own token.
 
 Field rules:
     text    a JSON string kept exactly; a number or boolean becomes its JSON text
@@ -20,35 +23,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ridepulse.functions.timetext import parse_payload_time
 from ridepulse.schemas import TRIP_COLUMNS, TRIP_FIELD_KINDS
 
-CORRUPT = "_corrupt_record"
-
 # Reader options: strict JSON apart from the non-numeric numbers it allows by default.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Raw text of the non-numeric tokens (NaN, Infinity) that the reader tolerates.
-_NON_NUMERIC_TOKEN = r'^"[+-]?(NaN|Infinity|INF)"$'
+_NON_NUMERIC_TOKEN = r'^"[+-]?(NaN|Infinity|INF)"\z'
 _BARE_NAN = '"NaN"'
-# A plain decimal, or the scientific form in which the reader writes a JSON number
-# token as text (Java's d.dddE-n); a JSON string in any other exponent form is not
-# a plain decimal.
-_DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|-?[0-9]\.[0-9]+E-?[0-9]+)$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+# The reader's form of large and small number tokens. In a JSON string this form is no plain decimal.
+_EXPONENT_TEXT = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
+
+
+def raw_schema(names: list[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(n, StringType()) for n in names]))
 
 
-def raw_schema(names: list[str]) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names]
-                      + [StructField(CORRUPT, StringType())])
+def single_object(value: Column, names: list[str]) -> Column:
+    """The fields of a text that is one JSON object, as raw text; null for any other text.
+
+    The closing brace is looked for because the reader stops after the array.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), raw_schema(names), JSON_OPTIONS)
+    alone = F.flatten(F.filter(F.array(parsed), lambda found: F.size(found) == 1))  # names the parse, so it runs once
+    return F.when(value.rlike(r"\}\s*\z"), F.get(alone, F.lit(0)))
 
 
-def is_json_object_text(value: Column) -> Column:
-    """Cheap structural check that complements the reader: one object, nothing after it."""
-    return value.rlike(r"\}\s*$")
+def _token(value: Column, name: str, pattern: str) -> Column:
+    """The field's token in the payload if it has the pattern, else an empty text."""
+    return F.regexp_extract(value, rf'"{name}"\s*:\s*({pattern})', 1)
+
+
+def _number_token(value: Column, name: str) -> Column:
+    return _token(value, name, "-?[0-9][0-9.eE+-]*")
 
 
 def _nested(raw: Column) -> Column:
@@ -57,36 +69,40 @@ def _nested(raw: Column) -> Column:
             & (F.json_array_length(raw).isNotNull() | F.json_object_keys(raw).isNotNull()))
 
 
-def read_field(raw: Column, kind: str) -> tuple[Column, Column, Column]:
-    """(value, ok, invalid_json) for one field's raw text.
+def read_field(raw: Column, kind: str, value: Column, name: str) -> tuple[Column, Column, Column]:
+    """(value, ok, invalid_json) for one field's raw text; ``value`` is the whole payload.
 
     ``ok`` is false when the field breaks its rule. ``invalid_json`` flags a
     non-numeric token where JSON does not allow one (anywhere but a bare NaN in
     a double field), which makes the whole message not an object.
     """
     token = F.coalesce(raw.rlike(_NON_NUMERIC_TOKEN), F.lit(False))
+    exponent = raw.rlike(_EXPONENT_TEXT)
     if kind == "text":
-        ok = raw.isNull() | ~_nested(raw)
-        return raw, ok, token
+        # Only what looks like a nested value or a rewritten number is looked up in the payload.
+        number = F.when(raw.rlike(r"^-?[0-9]+\.[0-9]") | exponent, F.nullif(_number_token(value, name), F.lit("")))
+        ok = raw.isNull() | ~_nested(raw) | (_token(value, name, '"') != "")
+        return F.coalesce(number, raw), ok, token & (_token(value, name, '"') == "")
     if kind == "double":
         bare_nan = F.coalesce(raw == F.lit(_BARE_NAN), F.lit(False))
-        number = raw.rlike(_DECIMAL_TEXT)
-        value = (F.when(bare_nan, F.lit(float("nan")))
-                 .when(number, raw.try_cast("double")))
+        number = raw.rlike(_DECIMAL_TEXT) | (exponent & (_number_token(value, name) != ""))
+        found = F.when(bare_nan, F.lit(float("nan"))).when(number, raw.try_cast("double"))
         ok = raw.isNull() | bare_nan | number
-        return value, ok, token & ~bare_nan
+        return found, ok, token & ~bare_nan
     if kind == "int":
         digits = F.regexp_extract(raw, r"^([+-]?[0-9]+)", 1)
-        value = F.when(raw.rlike(_INTEGER_TEXT), digits.try_cast("int"))
-        return value, raw.isNull() | value.isNotNull(), token
+        large = F.when(exponent & (_number_token(value, name) != ""), raw.try_cast("double"))
+        found = (F.when(raw.rlike(_INTEGER_TEXT), digits.try_cast("int"))
+                 .when(large == F.floor(large), large.try_cast("int")))
+        return found, raw.isNull() | found.isNotNull(), token
     if kind == "time":
-        value, ok = parse_payload_time(raw)
-        return value, ok, token
+        found, ok = parse_payload_time(raw)
+        return found, ok, token
     raise ValueError(f"unknown field kind {kind!r}")
 
 
 def _parsed(messages: DataFrame, names: list[str]) -> DataFrame:
-    return messages.withColumn("_raw", F.from_json(F.col("value"), raw_schema(names), JSON_OPTIONS))
+    return messages.withColumn("_raw", single_object(F.col("value"), names))
 
 
 def _emit(df: DataFrame, head: list, fields: Column, keep=None) -> DataFrame:
@@ -105,14 +121,11 @@ def _emit(df: DataFrame, head: list, fields: Column, keep=None) -> DataFrame:
 def _trip_struct() -> Column:
     values, bad_fields, invalid_json = [], [], []
     for name, kind in TRIP_FIELD_KINDS:
-        value, ok, token = read_field(F.col("_raw")[name], kind)
+        value, ok, token = read_field(F.col("_raw")[name], kind, F.col("value"), name)
         values.append(value.alias(name))
         bad_fields.append(F.when(~ok, F.lit(f"bad_{name}")))
         invalid_json.append(token)
-    not_object = (F.col("value").isNull() | F.col("_raw").isNull()
-                  | F.col("_raw")[CORRUPT].isNotNull()
-                  | ~is_json_object_text(F.col("value"))
-                  | F.greatest(*invalid_json))
+    not_object = F.col("_raw").isNull() | F.greatest(*invalid_json)
     reason = F.when(not_object, F.lit("not_object")).otherwise(F.coalesce(*bad_fields))
     return F.struct(reason.alias("reason"), *values)
 
@@ -130,6 +143,14 @@ def classify_trip_messages(messages: DataFrame) -> DataFrame:
     return _emit(_parsed(messages, TRIP_COLUMNS), _head() + [F.col("value")], _trip_struct())
 
 
+def classified_rows(messages: DataFrame) -> DataFrame:
+    """One row per message for a table partitioned by ``accepted``: its typed trip, or its payload and the reason."""
+    return classify_trip_messages(messages).select(
+        "partition", "offset", "arrival", *TRIP_COLUMNS,
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+        F.col("reason").isNull().alias("accepted"))
+
+
 def decode_trip_messages(messages: DataFrame) -> DataFrame:
     """Typed trips of the messages that decode, with their position and arrival time."""
     out = _emit(_parsed(messages, TRIP_COLUMNS), _head(), _trip_struct(),
@@ -152,11 +173,9 @@ def project_passenger_price(messages: DataFrame) -> DataFrame:
     """
     names = ["passenger_id", "price"]
     df = _parsed(messages, names)
-    pid, pid_ok, pid_tok = read_field(F.col("_raw")["passenger_id"], "text")
-    price, price_ok, price_tok = read_field(F.col("_raw")["price"], "double")
-    keep = (F.col("value").isNotNull() & F.col("_raw").isNotNull()
-            & F.col("_raw")[CORRUPT].isNull() & is_json_object_text(F.col("value"))
-            & ~pid_tok & ~price_tok & pid_ok & price_ok)
+    pid, pid_ok, pid_tok = read_field(F.col("_raw")["passenger_id"], "text", F.col("value"), "passenger_id")
+    price, price_ok, price_tok = read_field(F.col("_raw")["price"], "double", F.col("value"), "price")
+    keep = (F.col("_raw").isNotNull() & ~pid_tok & ~price_tok & pid_ok & price_ok)
     fields = F.struct(F.coalesce(keep, F.lit(False)).alias("_keep"),
                       pid.alias("passenger_id"), price.alias("price"))
     return _emit(df, [], fields, lambda r: r["_keep"]).drop("_keep")
@@ -183,12 +202,11 @@ def segment_records(messages: DataFrame) -> DataFrame:
     df = _parsed(messages, names)
     raw = F.col("_raw")
     typed = {}
-    conditions = [F.col("value").isNotNull(), raw.isNotNull(), raw[CORRUPT].isNull(),
-                  is_json_object_text(F.col("value"))]
+    conditions = [raw.isNotNull()]
     for name, kind in [("trip_id", "text"), ("driver_id", "text"), ("passenger_id", "text"),
                        ("duration_min", "double"), ("distance_km", "double"), ("price", "double"),
                        ("start_location_id", "int"), ("vehicle_type", "text")]:
-        value, ok, token = read_field(raw[name], kind)
+        value, ok, token = read_field(raw[name], kind, F.col("value"), name)
         typed[name] = value
         conditions += [~token] if name == "vehicle_type" else [ok, ~token]
     conditions += [typed[k].isNotNull() for k in SEGMENT_MEASURES]

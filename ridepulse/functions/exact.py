@@ -14,10 +14,12 @@ Two paths keep this cheap:
   finer than 1e-4, so ``round(x * 1e4) / 1e4 == x`` holds exactly when ``x``
   is the double nearest to a four-place decimal. Groups holding only such
   values finish in integer arithmetic.
-* **Decimal path.** Any other finite value is cast to decimal(31, 12), which
-  Spark does through its shortest string, and split into its integer part and
-  its fraction in 1e-12 units, both summed as longs. Groups holding such values
-  finish in decimal. Magnitudes of 9e18 or more count as infinities.
+* **Decimal path.** Any other finite value below 1e20 is cast to decimal(38, 18),
+  which Spark does through its shortest string, and summed as four longs of nine
+  or more digits each. Groups holding such values finish in whole-number decimal
+  arithmetic. Digits beyond the 18th place are dropped; they can only matter for
+  a result that lies within 1e-12 of a rounding tie, and such a result fails
+  with an error, as does a value of 1e20 or more. No value is ever replaced.
 
 Every aggregation buffer slot is a long (or int), so the hash aggregate keeps
 its fixed-width fast path; the rounding work is done once per group.
@@ -25,16 +27,18 @@ its fixed-width fast path; the rounding work is done once per group.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-DECIMAL = DecimalType(31, 12)   # 19 integer digits hold any value below LONG_LIMIT
+DECIMAL = DecimalType(38, 18)
 UNITS = 10_000          # fast-path units per 1.0
 FAST_LIMIT = 1e9        # |x| below this has a double spacing finer than 1 / UNITS
-LONG_LIMIT = 9e18       # decimal-path values must keep their integer part in a long
-FRACTION = 10 ** 12     # decimal-path fraction units per 1.0
+DECIMAL_LIMIT = 1e20    # decimal-path values must keep 18 decimal places
 _INF = float("inf")
+_NAN, _POS, _NEG, _CUT = 4, 1, 2, 8     # bits of the per-measure flags aggregate
 
 
 def _units(c: Column) -> Column:
@@ -47,33 +51,52 @@ def _fast(c: Column) -> Column:
     return (F.abs(c) < F.lit(FAST_LIMIT)) & (_units(c) / F.lit(float(UNITS)) == c)
 
 
-_NAN, _POS, _NEG = 4, 1, 2          # bits of the per-measure flags aggregate
+def _limbs(dec: Column) -> dict[str, Column]:
+    """A decimal(38, 18) as longs: billions, the rest of the whole part, and two times nine decimal places.
+
+    Each limb has the sign of the value.
+    """
+    billion, one = F.lit(10**9).cast("decimal(10,0)"), F.lit(1).cast("decimal(1,0)")
+    places = (dec % one) * billion
+    return {"high": F.call_function("div", dec, billion), "low": F.call_function("div", dec % billion, one),
+            "milli": F.call_function("div", places, one),
+            "nano": F.call_function("div", (places % one) * billion, one)}
 
 
 def exact_aggs(c: Column, name: str, how: str) -> list[Column]:
     """Partial aggregate columns for an exact ``sum`` or ``avg`` of double column ``c``.
 
-    Per measure: fast units, decimal-path integer and fraction sums,
-    NaN/infinity flags, and for a mean the count; pass them to :func:`exact_finish`.
+    Per measure: fast units, decimal-path limbs, flags, and for a mean the
+    count; pass them to :func:`exact_finish`.
     """
-    big = F.abs(c) >= F.lit(LONG_LIMIT)
-    finite = ~F.isnan(c) & ~big
+    finite = ~F.isnan(c) & (F.abs(c) < F.lit(_INF))
     fast = _fast(c)
-    dec = F.when(finite & ~fast, c.cast(DECIMAL))
-    whole = F.floor(dec)
-    flags = (F.when(F.isnan(c), F.lit(_NAN)).when(big & (c > 0), F.lit(_POS))
-             .when(big & (c < 0), F.lit(_NEG)).otherwise(F.lit(0)))
-    aggs = [
-        F.sum(F.when(fast, _units(c).cast("long"))).alias(f"{name}__units"),
-        F.sum(whole.cast("long")).alias(f"{name}__whole"),
-        F.sum(((dec - whole) * F.lit(FRACTION).cast("decimal(13,0)")).cast("long")).alias(f"{name}__frac"),
-        F.bit_or(flags).alias(f"{name}__flags"),
-    ]
+    too_large = F.raise_error(F.concat(F.lit(f"{name}: too large to be summed exactly: "), c.cast("string")))
+    dec = (F.when(~finite | fast, F.lit(None).cast(DECIMAL))
+           .when(F.abs(c) >= F.lit(DECIMAL_LIMIT), too_large.cast(DECIMAL)).otherwise(c.cast(DECIMAL)))
+    flags = (F.when(F.isnan(c), F.lit(_NAN)).when(c == _INF, F.lit(_POS)).when(c == -_INF, F.lit(_NEG))
+             .when(~fast & (dec.cast("double") != c), F.lit(_CUT)).otherwise(F.lit(0)))
+    aggs = [F.sum(F.when(fast, _units(c).cast("long"))).alias(f"{name}__units"),
+            *[F.sum(limb).alias(f"{name}__{part}") for part, limb in _limbs(dec).items()],
+            F.bit_or(flags).alias(f"{name}__flags")]
     if how == "avg":
         aggs.append(F.count(F.when(finite, F.lit(1))).alias(f"{name}__n"))
     return aggs
 
 
+def _rounded_sql(total: str, count: str, places: int) -> str:
+    """``total`` (in 1e-18 units) over ``count``, rounded half away from zero, as a double.
+
+    Whole numbers throughout: (2|t| + step) div (2 step), with step the units of one result step.
+    """
+    step = f"({10 ** (18 - places)}BD * {count})"
+    doubled = f"(2BD * abs({total}) + {step})"
+    steps = f"(({doubled} - {doubled} % (2BD * {step})) / (2BD * {step}))"
+    sign = f"CASE WHEN {total} < 0 THEN -1BD ELSE 1BD END"  # sign() would return a double
+    result = f"CAST({sign} * {steps} AS DECIMAL(35,0)) * {Decimal(1).scaleb(-places)}BD"
+    return f"CAST(CAST({result} AS STRING) AS DOUBLE)"  # a direct cast rounds twice
+
+
 def exact_finish(name: str, how: str = "sum", places: int = 2) -> Column:
     """The rounded double from :func:`exact_aggs` columns.
 
@@ -82,22 +105,30 @@ def exact_finish(name: str, how: str = "sum", places: int = 2) -> Column:
     result rounded half away from zero to ``places``: in integer arithmetic
     when every value took the fast path, else in decimal.
     """
-    units, whole, frac, flags = (F.col(f"{name}__{s}") for s in ("units", "whole", "frac", "flags"))
-    bit = {k: (flags.bitwiseAND(F.lit(v)) != 0) for k, v in (("nan", _NAN), ("pos", _POS), ("neg", _NEG))}
+    units, high, flags = (F.col(f"{name}__{s}") for s in ("units", "high", "flags"))
+    bit = {k: (flags.bitwiseAND(F.lit(v)) != 0)
+           for k, v in (("nan", _NAN), ("pos", _POS), ("neg", _NEG), ("cut", _CUT))}
     step = UNITS // 10 ** places                     # fast-path units per result step
     count = f"{name}__n" if how == "avg" else "1"
     # |units| / (step * count), rounded half up, in long arithmetic
     magnitude = F.expr(f"(abs({name}__units) * 2 + {step} * {count}) div ({2 * step} * {count})")
     fast = (F.signum(units).cast("long") * magnitude).cast("double") / F.lit(float(10 ** places))
-    total = (whole.cast("decimal(20,0)")
-             + frac.cast("decimal(20,0)") * F.lit("0.000000000001").cast("decimal(13,12)")
-             + F.coalesce(units, F.lit(0)).cast("decimal(22,0)") * F.lit("0.0001").cast("decimal(5,4)"))
-    value = total if how == "sum" else total / F.col(f"{name}__n").cast("decimal(20,0)")
-    slow = F.round(value, places).cast("double")
+
+    def whole(part: str) -> str:
+        return f"CAST(coalesce({name}__{part}, 0) AS DECIMAL(38,0))"
+
+    total = (f"((({whole('high')} * {10**9}BD + {whole('low')}) * {10**9}BD + {whole('milli')}) * {10**9}BD"
+             f" + {whole('nano')} + {whole('units')} * {10**18 // UNITS}BD)")
+    count = f"CAST({count} AS DECIMAL(19,0))"
+    slow = F.expr(_rounded_sql(total, count, places))
+    below, above = (F.expr(_rounded_sql(f"({total} {sign} {10**6}BD)", count, places)) for sign in "-+")
+    unclear = F.raise_error(F.lit(f"{name}: too close to a rounding tie for its inputs' decimal places"))
+    overflow = F.raise_error(F.lit(f"{name}: the sum is too large to be exact"))
     return (F.when(bit["nan"] | (bit["pos"] & bit["neg"]), F.lit(float("nan")))
             .when(bit["pos"], F.lit(_INF))
             .when(bit["neg"], F.lit(-_INF))
-            .when(units.isNull() & whole.isNull(), F.lit(None).cast("double"))
-            .when(whole.isNull(), fast)
-            .otherwise(slow)
+            .when(units.isNull() & high.isNull(), F.lit(None).cast("double"))
+            .when(high.isNull(), fast)
+            .when(bit["cut"] & (below != above), unclear.cast("double"))
+            .otherwise(F.coalesce(slow, overflow.cast("double")))
             .alias(name))

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 # Payload times: date, T or one space, time, optional fraction, optional Z or +-HH:MM.
 PAYLOAD_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                        r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+                        r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Lookup bounds: a bare date (midnight), or date, T or one space, time, optional
 # fraction and optional Z. No other offsets.
-BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)?$"
-_BOUND_RE = re.compile(BOUND_PATTERN)
+BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)?\z"
+_BOUND_RE = re.compile(BOUND_PATTERN.replace(r"\z", r"\Z"))
 
 # Stored metric windows: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss.SSS', UTC.
-STORED_WINDOW_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+STORED_WINDOW_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _cast_utc(text: Column) -> Column:

@@ -9,16 +9,15 @@ is null or '' for none, else a date (midnight) or a date-time in UTC; other
 text makes the request invalid. Stored rows are returned as they are: no
 re-aggregation, repeats kept, order open. No row is the not-found outcome.
 
-The batch form joins the request log to the stored rows. Each family is joined
-on its key plus a salt. Keys holding more than ``hot_rows`` stored rows are hot:
-their rows spread over ``salt_buckets`` salts by a hash and their requests are
-repeated once per salt, so a hot key (a partner fleet asked for in a fifth of
-requests) is split over many tasks instead of one. Other keys keep salt 0 and
-their requests are not repeated. The hot-key table has at most
-``stored rows / hot_rows`` entries.
+The batch form joins the request log to the stored rows by one text key per
+request. A key's result has (its requests) x (its stored rows) rows, and that
+product alone decides over how many salts the key is spread: one for every
+``ROWS_PER_SALT`` result rows. Its requests are dealt to the salts by request id
+and its stored rows, at most a few thousand windows, are copied to each.
 Location requests with a missing origin or destination match on key variants:
 each stored row is offered under its (origin, destination), (origin, any),
 (any, destination) and (any, any) keys, so every request kind is an equi-join.
+Outcomes need counts only: identical requests are counted once as a group.
 """
 
 from __future__ import annotations
@@ -29,8 +28,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.timetext import bound_literal, parse_bound, parse_bound_text
 from ridepulse.sources.metric_store import DRIVER, LOCATION, PASSENGER, MetricsNotFound
 
-SALT_BUCKETS = 16
-HOT_ROWS = 1_000_000   # a key with more stored rows than this is spread over the salts
+ROWS_PER_SALT = 100_000   # result rows of a key that one join task may produce
 
 BATCH_COLUMNS = ["request_id", "route", "entity_id", "start_location_id", "end_location_id",
                  "window_start", "window_end", "trip_count", "avg_value", "total_distance",
@@ -74,122 +72,85 @@ def require_found(rows: DataFrame, what: str = "metrics") -> DataFrame:
     return rows
 
 
-def _salt(*cols: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def _pair_key(start: Column, end: Column, any_start: str, any_end: str) -> Column:
+    return F.concat_ws(">", F.coalesce(start.cast("string"), F.lit(any_start)), F.coalesce(end.cast("string"), F.lit(any_end)))
 
 
-def _parsed_requests(requests: DataFrame) -> DataFrame:
+def _keyed_requests(requests: DataFrame) -> DataFrame:
+    """Requests with parsed bounds, validity and join key; '*' stands for any origin or destination."""
     lo, lo_ok = parse_bound(F.col("start_param"))
     hi, hi_ok = parse_bound(F.col("end_param"))
-    return requests.select("*", lo.alias("_lo"), hi.alias("_hi"), (lo_ok & hi_ok).alias("_valid"))
-
-
-def _contained(stored: DataFrame, req: DataFrame) -> Column:
-    return ((req["_lo"].isNull() | (stored["window_start"] >= req["_lo"]))
-            & (req["_hi"].isNull() | (stored["window_end"] <= req["_hi"])))
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
-    """Join keys with more than ``hot_rows`` stored rows (at most rows / hot_rows of them).
-
-    Key columns come back as ``_h0, _h1, ...`` so joining them back is unambiguous.
-    """
-    return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > hot_rows)
-            .select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot")))
-
-
-def _mark_hot(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """Flag rows of hot keys. The hot table is broadcast: it holds at most
-    stored rows / hot_rows keys, a bound that does not grow with the key count."""
-    on = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    return frame.join(F.broadcast(hot), cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
-
-
-def _salt_rows(rows: DataFrame, keys: list[str], hot: DataFrame, buckets: int, *hashed: str) -> DataFrame:
-    salt = F.when(F.col("_hot"), _salt(*hashed, buckets=buckets)).otherwise(F.lit(0))
-    return _mark_hot(rows, keys, hot).withColumn("_ssalt", salt).drop("_hot")
-
-
-def _salted_requests(req: DataFrame, buckets: int, keys: list[str], hot: DataFrame, *cols) -> DataFrame:
-    picked = req.select("request_id", "route", "_lo", "_hi", *cols)
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return _mark_hot(picked, keys, hot).withColumn("_salt", F.explode(salts)).drop("_hot")
-
-
-def _entity_matches(parsed: DataFrame, stored: DataFrame, route: str, key: str,
-                    total: str, buckets: int, hot_rows: int) -> DataFrame:
-    rows = stored.withColumn("_key", F.col(key))
-    hot = _hot_keys(rows, ["_key"], hot_rows)
-    req = _salted_requests(parsed.where((F.col("route") == route) & F.col("_valid"))
-                           .withColumn("_key", F.col("entity_id")), buckets, ["_key"], hot, "_key")
-    rows = _salt_rows(rows, ["_key"], hot, buckets, key, "window_start", "trip_count", total)
-    joined = rows.join(req, (rows["_key"] == req["_key"]) & (rows["_ssalt"] == req["_salt"])
-                       & _contained(rows, req))
-    return joined.select(
-        "request_id", "route", rows[key].alias("entity_id"),
-        F.lit(None).cast("int").alias("start_location_id"),
-        F.lit(None).cast("int").alias("end_location_id"),
-        rows["window_start"], rows["window_end"], rows["trip_count"],
-        rows["avg_duration"].alias("avg_value"), rows["total_distance"],
-        rows[total].alias("total_amount"))
-
-
-def _location_matches(parsed: DataFrame, stored: DataFrame, buckets: int, hot_rows: int) -> DataFrame:
-    s, e = F.col("start_location_id"), F.col("end_location_id")
-    none = F.lit(None).cast("int")
-    variants = F.array(
-        F.struct(F.lit(3).alias("_vkind"), s.alias("_vs"), e.alias("_ve")),
-        F.struct(F.lit(2).alias("_vkind"), s.alias("_vs"), none.alias("_ve")),
-        F.struct(F.lit(1).alias("_vkind"), none.alias("_vs"), e.alias("_ve")),
-        F.struct(F.lit(0).alias("_vkind"), none.alias("_vs"), none.alias("_ve")))
-    keys = ["_vkind", "_vs", "_ve"]
-    rows = stored.select("*", F.inline(variants))
-    hot = _hot_keys(rows, keys, hot_rows)
-    kind = s.isNotNull().cast("int") * 2 + e.isNotNull().cast("int")
-    req = _salted_requests(parsed.where((F.col("route") == "location") & F.col("_valid"))
-                           .select("*", kind.alias("_vkind"), s.alias("_vs"), e.alias("_ve")),
-                           buckets, keys, hot, *keys)
-    rows = _salt_rows(rows, keys, hot, buckets, "start_location_id", "end_location_id",
-                      "window_start", "trip_count", "total_revenue")
-    joined = rows.join(req, [rows[k].eqNullSafe(req[k]) for k in keys]
-                       + [rows["_ssalt"] == req["_salt"], _contained(rows, req)])
-    return joined.select(
-        "request_id", "route", F.lit(None).cast("string").alias("entity_id"),
-        rows["start_location_id"], rows["end_location_id"], rows["window_start"],
-        rows["window_end"], rows["trip_count"], rows["avg_distance"].alias("avg_value"),
-        F.lit(None).cast("double").alias("total_distance"),
-        rows["total_revenue"].alias("total_amount"))
+    key = F.when(F.col("route") == "location",
+                 _pair_key(F.col("start_location_id"), F.col("end_location_id"), "*", "*")).otherwise(F.col("entity_id"))
+    return requests.select("request_id", "route", key.alias("key"), lo.alias("lo"), hi.alias("hi"),
+                           (lo_ok & hi_ok).alias("valid"))
+
+
+def _keyed_rows(driver_rows: DataFrame, passenger_rows: DataFrame, location_rows: DataFrame) -> DataFrame:
+    """All stored rows in the result's columns, with the route and key that ask for them."""
+    def entity(rows: DataFrame, route: str, total: str) -> DataFrame:
+        return rows.select(
+            F.lit(route).alias("route"), F.col(f"{route}_id").alias("key"), F.col(f"{route}_id").alias("entity_id"),
+            F.lit(None).cast("int").alias("start_location_id"), F.lit(None).cast("int").alias("end_location_id"),
+            "window_start", "window_end", "trip_count", F.col("avg_duration").alias("avg_value"), "total_distance",
+            F.col(total).alias("total_amount"))
+
+    start, end, anywhere = F.col("start_location_id"), F.col("end_location_id"), F.lit("*")
+    # A stored null is '-', which no request names: it matches 'any' only.
+    keys = F.array(_pair_key(start, end, "-", "-"), _pair_key(start, anywhere, "-", "-"),
+                   _pair_key(anywhere, end, "-", "-"), _pair_key(anywhere, anywhere, "-", "-"))
+    pairs = location_rows.select(
+        F.lit("location").alias("route"), F.explode(keys).alias("key"), F.lit(None).cast("string").alias("entity_id"),
+        "start_location_id", "end_location_id", "window_start", "window_end", "trip_count",
+        F.col("avg_distance").alias("avg_value"), F.lit(None).cast("double").alias("total_distance"),
+        F.col("total_revenue").alias("total_amount"))
+    return (entity(driver_rows, "driver", "total_revenue").unionByName(entity(passenger_rows, "passenger", "total_spent"))
+            .unionByName(pairs))
+
+
+def key_salts(requests: DataFrame, rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Salts per (route, key) asked for and stored: one for every ``rows_per_salt`` rows of the key's result."""
+    asked = requests.groupBy("route", "key").agg(F.count("*").alias("n_requests"))
+    stored = rows.groupBy("route", "key").agg(F.count("*").alias("n_rows"))
+    return asked.join(stored, ["route", "key"]).select(
+        "route", "key", F.expr(f"int(n_requests * n_rows div {rows_per_salt}) + 1").alias("salts"))
+
+
+def _matches(requests: DataFrame, rows: DataFrame, id_column: str, rows_per_salt: int) -> DataFrame:
+    """Every (request, stored row inside its bounds) pair."""
+    salts = key_salts(requests, rows, rows_per_salt)
+    asked = (requests.join(salts, ["route", "key"])
+             .withColumn("salt", F.pmod(F.xxhash64(id_column), F.col("salts")).cast("int")).drop("salts"))
+    stored = (rows.join(salts, ["route", "key"])
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts"))
+    inside = ((F.col("lo").isNull() | (F.col("window_start") >= F.col("lo")))
+              & (F.col("hi").isNull() | (F.col("window_end") <= F.col("hi"))))
+    return asked.join(stored, ["route", "key", "salt"]).where(inside)
 
 
 def lookup_batch(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                 location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS,
-                 hot_rows: int = HOT_ROWS) -> DataFrame:
+                 location_rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """One row per (request, stored row it returns); invalid and not-found requests give none."""
-    parsed = _parsed_requests(requests)
-    return (_entity_matches(parsed, driver_rows, "driver", "driver_id", "total_revenue",
-                            salt_buckets, hot_rows)
-            .unionByName(_entity_matches(parsed, passenger_rows, "passenger", "passenger_id",
-                                         "total_spent", salt_buckets, hot_rows))
-            .unionByName(_location_matches(parsed, location_rows, salt_buckets, hot_rows)))
+    asked = _keyed_requests(requests).where("valid")
+    rows = _keyed_rows(driver_rows, passenger_rows, location_rows)
+    return _matches(asked, rows, "request_id", rows_per_salt).select(*BATCH_COLUMNS)
 
 
 def lookup_outcomes(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                    location_rows: DataFrame, salt_buckets: int = SALT_BUCKETS,
-                    hot_rows: int = HOT_ROWS) -> DataFrame:
+                    location_rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per request: ``ok`` with its row count, ``not_found``, or ``invalid`` (an unreadable bound)."""
-    matched = (lookup_batch(requests, driver_rows, passenger_rows, location_rows, salt_buckets, hot_rows)
-               .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")))
-    parsed = _parsed_requests(requests)
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    status = (F.when(~F.col("_valid"), F.lit("invalid"))
-              .when(n == 0, F.lit("not_found")).otherwise(F.lit("ok")))
-    return (parsed.join(matched, "request_id", "left")
-            .select("request_id", "route", status.alias("status"),
-                    F.when(F.col("_valid"), n).otherwise(F.lit(0).cast("long")).alias("matched_rows")))
+    asked = _keyed_requests(requests).withColumn("question", F.xxhash64("route", "key", "lo", "hi"))
+    question = ["question", "route", "key", "lo", "hi"]
+    rows = _keyed_rows(driver_rows, passenger_rows, location_rows).select("route", "key", "window_start", "window_end")
+    counts = (_matches(asked.where("valid").select(*question).distinct(), rows, "question", rows_per_salt)
+              .groupBy(*[F.col(c).alias(f"same_{c}") for c in question]).agg(F.count("*").alias("n")))
+    # Bounds may be null; the other columns of an answered request are not.
+    same = [F.col(c).eqNullSafe(F.col(f"same_{c}")) if c in ("lo", "hi") else F.col(c) == F.col(f"same_{c}")
+            for c in question]
+    n = F.when(F.col("valid"), F.coalesce("n", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    status = F.when(~F.col("valid"), F.lit("invalid")).when(n == 0, F.lit("not_found")).otherwise(F.lit("ok"))
+    return asked.join(counts, same, "left").select(
+        "request_id", "route", status.alias("status"), n.alias("matched_rows"))
 
 
 __all__ = ["driver_lookup", "passenger_lookup", "location_lookup", "require_found",

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ridepulse.functions.decode import (decode_trip_messages, reject_trip_messages,
+from ridepulse.functions.decode import (classified_rows, decode_trip_messages,
                                         segment_records as strict_segment_records)
 from ridepulse.operators import lateness, lookups, metrics, quality, replay, segments
-from ridepulse.session import new_work_dir, state_partitions
+from ridepulse.schemas import DECODED_TRIP
+from ridepulse.session import discard, new_work_dir, state_partitions, written
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
                                             list_data_files, read_family_directory,
                                             require_data_files, scan_family)
@@ -26,21 +27,30 @@ from ridepulse.sources.tables import (read_lookup_requests, read_metric_objects,
 from ridepulse.sources.topic import read_topic_dump_stream
 from ridepulse.streaming.debug_stream import start_debug_projection
 from ridepulse.streaming.metric_streams import CLASSIFIED, run_trip_metrics_pipeline
-from ridepulse.streaming.replay import replay_metrics
+from ridepulse.streaming.replay import publish_to_folder, replay_metrics
 from ridepulse.streaming.segment_stream import start_segment_query
 from ridepulse.streaming.sinks import EXACT_TIME_FORMAT, UNTIL_CAUGHT_UP, await_all
 
 # ---------------------------------------------------------------- topic decoding
 
 
+def _classified_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message parsed once into a table partitioned by ``accepted``; the other part is the quarantine."""
+    path = new_work_dir(spark, "classified-messages")
+    rows = classified_rows(read_trip_messages(spark, tables_dir))
+    rows.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def trip_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trips of the topic's messages, with partition, offset and arrival time."""
-    return decode_trip_messages(read_trip_messages(spark, tables_dir))
+    """Typed trips of the topic's messages, with partition, offset and arrival time; the rest is quarantined."""
+    return _classified_table(spark, tables_dir).where("accepted").select(*DECODED_TRIP.names)
 
 
 def trip_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every message that does not decode, its payload and the reason."""
-    return reject_trip_messages(read_trip_messages(spark, tables_dir))
+    return (_classified_table(spark, tables_dir).where("NOT accepted")
+            .select("partition", "offset", "arrival", "value", "reason"))
 
 
 def segment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,13 +92,18 @@ def trip_slice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_ordered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history in event-time order with slice and send position."""
-    return replay.ordered_export(read_trip_history(spark, tables_dir))
+    """The history written slice by slice in event-time order, with slice and send position."""
+    export, path = replay.ordered_export(read_trip_history(spark, tables_dir)), new_work_dir(spark, "ordered-export")
+    replay.write_ordered_export(export, path)
+    return spark.read.schema(export.schema).parquet(path).select(*export.columns)
 
 
 def trip_replay_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history as topic messages in send order."""
-    return replay.publish_messages(read_trip_history(spark, tables_dir))
+    """The history sent as messages to a file-backed topic, slice by slice, and the topic read back."""
+    messages, work = replay.publish_messages(read_trip_history(spark, tables_dir)), new_work_dir(spark, "publish")
+    if not publish_to_folder(spark, messages, f"{work}/topic", work):
+        return messages
+    return spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(f"{work}/topic")
 
 
 # ---------------------------------------------------------------- topic reprocessing
@@ -244,6 +259,8 @@ def _metric_stream_job(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     with state_partitions(spark):
         run_trip_metrics_pipeline(spark, read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
                                   f"{work}/checkpoints", families=[fam.name], trigger=UNTIL_CAUGHT_UP)
+    discard(spark, f"{work}/checkpoints")
+    discard(spark, f"{work}/sink/{CLASSIFIED}")
     return read_family_directory(spark, f"{work}/sink/{fam.prefix}", fam)
 
 
@@ -285,6 +302,8 @@ def trip_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:] + [quarantine]:
         out = out.unionByName(p)
+    out = written(out.coalesce(1), "trip-metrics-summary")
+    discard(spark, work)
     return out
 
 
@@ -297,6 +316,7 @@ def debug_projection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_debug_projection(read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
                                    f"{work}/checkpoint", UNTIL_CAUGHT_UP)
     await_all([query])
+    discard(spark, f"{work}/checkpoint")
     return spark.read.schema(DEBUG_SCHEMA).json(f"{work}/sink")
 
 
@@ -312,6 +332,7 @@ def segment_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         query = start_segment_query(read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
                                     f"{work}/checkpoint", UNTIL_CAUGHT_UP)
         await_all([query])
+    discard(spark, f"{work}/checkpoint")
     rows = (spark.read.schema(SEGMENT_SINK_SCHEMA).option("timestampFormat", EXACT_TIME_FORMAT)
             .json(f"{work}/sink"))
     return rows.select("segment", "segment_key", "window_start", "window_end", "count",
@@ -322,6 +343,8 @@ def _replayed(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     work = new_work_dir(spark, f"replay-{fam.name}")
     with state_partitions(spark):
         sinks = replay_metrics(spark, read_trip_history(spark, tables_dir), [fam.name], work)
+    for copy in ("staged", "feed", "checkpoints"):
+        discard(spark, f"{work}/{copy}")
     return read_family_directory(spark, sinks[fam.name], fam)
 
 

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Times are handled zone-free inside the library,
 # but UTC keeps displayed values and ad-hoc SQL unambiguous.
@@ -32,12 +32,16 @@ ROCKSDB_STATE_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "ridepulse",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; the Spark UI stays off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings; the Spark UI stays off.
+
+    The number of shuffle partitions is Spark's own unless given.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -79,9 +83,77 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_own_folders: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder, or a part of one, that :func:`new_work_dir` named in this process.
+
+    For intermediate copies that nothing reads any more. Any other path is an error.
+    """
+    if ".." in path or not any(path == own or path.startswith(f"{own}/") for own in _own_folders):
+        raise ValueError(f"not a working folder of this process: {path}")
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own file system and path object for a path in any store that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def write_once(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a frame as Parquet unless ``path`` holds a finished write of it.
+
+    Spark marks a write as finished with a ``_SUCCESS`` file after its last
+    task. A folder without it is left over from a stopped run and is replaced.
+    """
+    if not exists(frame.sparkSession, f"{path}/_SUCCESS"):
+        writer = frame.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
+def move_once(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder of Parquet files in one step; False if it isn't there (any more).
+
+    If both folders exist, a store without atomic renames was stopped half way;
+    the target is then written anew from the source.
+    """
+    files, from_path = _file_system(spark, source)
+    if not files.exists(from_path):
+        return False
+    _, to_path = _file_system(spark, target)
+    if files.exists(to_path):
+        write_once(spark.read.parquet(source), target)
+        return True
+    files.mkdirs(to_path.getParent())
+    if not files.rename(from_path, to_path):
+        raise OSError(f"could not move {source} to {target}")
+    return True
+
+
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame written once to the shared working folder and read back.
+
+    Later steps then start from the files instead of from the whole lineage,
+    also after executors are lost.
+    """
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -90,15 +162,19 @@ def state_partitions(spark: SparkSession, n: int | None = None):
 
     A stateful streaming query fixes its number of state partitions from
     ``spark.sql.shuffle.partitions`` at its first start and keeps it in its
-    checkpoint. Batch jobs can leave that setting high and let adaptive
-    execution coalesce; a stream cannot, and every micro-batch then touches
-    every state partition. By default ``n`` is the cluster's core count. The
-    session's setting is restored on exit.
+    checkpoint, so choose ``n`` for the state that the query will hold. Without
+    ``n`` the session's own setting holds. Only in local mode, and only if
+    nobody set it, the core count replaces Spark's default of 200, which would
+    be mere overhead on one machine. The setting is restored on exit.
     """
     key = "spark.sql.shuffle.partitions"
+    if n is None and key not in spark.conf.getAll and spark.conf.get("spark.master", "").startswith("local"):
+        n = session_cores(spark)
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(n or session_cores(spark)))
+    if n:
+        spark.conf.set(key, str(n))
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if n:
+            spark.conf.set(key, previous)

@@ -16,7 +16,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from ridepulse.functions.timetext import parse_stored_window
@@ -97,21 +97,34 @@ def _line_schema(family: MetricFamily) -> StructType:
     return StructType(fields)
 
 
+def _window_or_fail(text: Column, line: Column) -> Column:
+    """A stored window bound; text that is none makes the scan fail."""
+    bad = F.raise_error(F.concat(F.lit("unreadable window time in stored line: "), line)).cast("timestamp")
+    return F.when(text.isNotNull(), F.coalesce(parse_stored_window(text), bad))
+
+
 def scan_family(objects: DataFrame, family: MetricFamily) -> DataFrame:
     """Every stored row of a family: one row per non-empty line of its data files.
 
-    Lines are parsed by name (absent or null fields give null, unknown fields
-    are ignored) in FAILFAST mode, so a line that is not a metric object makes
-    the scan fail instead of being skipped. Window text in either stored format
-    is read as UTC. Repeated lines stay repeated.
+    Fields are taken by name (absent or null fields give null, unknown fields
+    are ignored). A line that isn't exactly one metric object, or whose window
+    text is in neither stored format, makes the scan fail instead of being
+    skipped. Repeated lines stay repeated. The parsed object is unpacked by a
+    generator, so that a later filter doesn't parse the line once more.
     """
     lines = (family_files(objects, family.prefix)
              .select(F.explode(_non_empty_lines(F.col("body"))).alias("line")))
-    parsed = lines.select(F.from_json("line", _line_schema(family), {"mode": "FAILFAST"}).alias("r"))
-    cols = [F.col(f"r.{c}").alias(c) for c in family.columns if not c.startswith("window_")]
-    return parsed.select(*cols,
-                         parse_stored_window(F.col("r.window_start")).alias("window_start"),
-                         parse_stored_window(F.col("r.window_end")).alias("window_end"))
+    # The line is parsed as an array, which the reader refuses if it holds anything but objects.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(_line_schema(family)),
+                         {"mode": "FAILFAST"})
+    bad = F.raise_error(F.concat(F.lit("stored line is not one metric object: "), F.col("line")))
+    single = F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull() & F.col("line").rlike(r"\}\s*\z"), F.get(found, F.lit(0)))
+        .otherwise(bad.cast(_line_schema(family))))
+    rows = F.transform(single, lambda row: F.struct(
+        *[row[c].alias(c) for c in family.columns if not c.startswith("window_")],
+        *[_window_or_fail(row[c], F.col("line")).alias(c) for c in ("window_start", "window_end")]))
+    return lines.select(F.inline(rows))
 
 
 def read_store_objects(spark: SparkSession, root: str) -> DataFrame:

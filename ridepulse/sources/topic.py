@@ -54,21 +54,17 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = TRIP_TOPIC
     return as_messages(reader.load())
 
 
-def read_topic_dump_stream(spark: SparkSession, tables_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_dump_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A retained topic dump (``trip_messages.parquet`` of ``tables_dir``) read as a stream.
 
-    The file stream source tracks what it has read in the query checkpoint,
-    which is the consumer position of a file-backed topic. A dump file is
-    split only by row group, so each micro-batch is spread over the cores
-    before decoding.
+    The dump is one file or a folder of any number of files; a path pattern
+    makes the file stream source take either. It tracks what it has read in the
+    query checkpoint, which is the consumer position of a file-backed topic.
+    All files that are there when a batch starts belong to it: cutting a backlog
+    by files could let old trips arrive after the watermark has passed them.
     """
-    reader = (spark.readStream.schema(TOPIC_MESSAGE)
-              .option("pathGlobFilter", "trip_messages.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, "trip_messages")
-    return reader.parquet(path.rsplit("/", 1)[0]).repartition(session_cores(spark))
+    return spark.readStream.schema(TOPIC_MESSAGE).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str = TRIP_TOPIC) -> None:

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ridepulse.functions.decode import (classify_trip_messages, decode_trip_messages,
+from ridepulse.functions.decode import (classified_rows, decode_trip_messages,
                                         reject_trip_messages)
 from ridepulse.operators.metrics import WATERMARK_DELAY, WINDOW, family, window_metrics
 from ridepulse.schemas import DECODED_TRIP, TRIP_COLUMNS
+from ridepulse.session import state_partitions
 from ridepulse.sources.metric_store import FAMILIES
 from ridepulse.sources.topic import read_topic_stream
 from ridepulse.streaming.sinks import (EXACT_TIME_FORMAT, METRIC_TRIGGER, UNTIL_CAUGHT_UP,
@@ -80,12 +81,7 @@ def start_classify_query(messages: DataFrame, table: str, checkpoint: str,
     log makes the table exactly once, and streams reading the table folder
     read only committed files.
     """
-    classified = classify_trip_messages(messages)
-    rows = classified.select(
-        "partition", "offset", "arrival", *TRIP_COLUMNS,
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
-        F.col("reason").isNull().alias("accepted"))
-    return (rows.writeStream.format("parquet").outputMode("append")
+    return (classified_rows(messages).writeStream.format("parquet").outputMode("append")
             .option("path", table).option("checkpointLocation", checkpoint)
             .partitionBy("accepted").trigger(**(trigger or METRIC_TRIGGER)).start())
 
@@ -124,9 +120,15 @@ def run_trip_metrics_pipeline(spark: SparkSession, messages: DataFrame, sink_roo
 
 
 def run_trip_metrics_job(spark: SparkSession, servers: str, sink_root: str, checkpoint_root: str,
-                         topic: str = "trip_topic", trigger: dict | None = None) -> None:
-    """The long-running job: the three metric streams from one topic, until stopped."""
+                         topic: str = "trip_topic", trigger: dict | None = None,
+                         partitions: int | None = None) -> None:
+    """The long-running job: the three metric streams from one topic, until stopped.
+
+    ``partitions`` is the number of state partitions, fixed at the first start;
+    by default the session's shuffle partitions.
+    """
     messages = read_topic_stream(spark, servers, topic)
-    run_trip_metrics_pipeline(spark, messages, sink_root, checkpoint_root,
-                              trigger=trigger or METRIC_TRIGGER)
+    with state_partitions(spark, partitions):
+        run_trip_metrics_pipeline(spark, messages, sink_root, checkpoint_root,
+                                  trigger=trigger or METRIC_TRIGGER)
     spark.streams.awaitAnyTermination()

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridepulse.functions.decode import decode_trip_messages, reject_trip_messages, segment_records
 from ridepulse.operators.lateness import late_trips
@@ -35,12 +36,15 @@ def brute_late(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("bucket_micros", [60_000_000, 1_000_000, 3_600_000_000])
-def test_late_trips_match_a_sequential_scan(spark, mid_dir, bucket_micros):
-    trips = decode_trip_messages(read_trip_messages(spark, mid_dir)).cache()
+@pytest.mark.parametrize("one_minute", [False, True])
+def test_late_trips_match_a_sequential_scan(spark, mid_dir, one_minute):
+    trips = decode_trip_messages(read_trip_messages(spark, mid_dir))
+    if one_minute:  # a replayed history arrives within minutes
+        trips = trips.withColumn("arrival", F.lit(dt.datetime(2026, 3, 9)))
+    trips = trips.cache()
     want = brute_late(trips.collect())
     got = sorted((r["partition"], r["offset"], r["trip_id"], r["start_time"], r["window_start"],
-                  r["watermark"]) for r in late_trips(trips, bucket_micros=bucket_micros).collect())
+                  r["watermark"]) for r in late_trips(trips).collect())
     assert want and got == want
 
 

@@ -70,8 +70,8 @@ def test_not_found(stored):
         lookups.require_found(lookups.driver_lookup(stored["driver"], "D9999"))
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1, 1_000_000])
-def test_batch_and_outcomes(spark, stored, hot_rows):
+@pytest.mark.parametrize("rows_per_salt", [1, 3, 1_000_000])
+def test_batch_and_outcomes(spark, stored, rows_per_salt):
     requests = spark.createDataFrame([
         (1, dt.datetime(2024, 1, 2), "driver", "D0004", None, None, None, None),
         (2, dt.datetime(2024, 1, 2), "driver", "D0004", None, None, "2024-01-01 00:01:00", None),
@@ -82,13 +82,13 @@ def test_batch_and_outcomes(spark, stored, hot_rows):
     ], "request_id long, requested_at timestamp, route string, entity_id string, "
        "start_location_id int, end_location_id int, start_param string, end_param string")
     batch = lookups.lookup_batch(requests, stored["driver"], stored["passenger"], stored["location"],
-                                 salt_buckets=3, hot_rows=hot_rows)
+                                 rows_per_salt=rows_per_salt)
     counts = {}
     for r in batch.collect():
         counts[r["request_id"]] = counts.get(r["request_id"], 0) + 1
     assert counts == {1: 2, 2: 1, 3: 2, 4: 4, 6: 1}
     outcomes = {r["request_id"]: (r["status"], r["matched_rows"])
                 for r in lookups.lookup_outcomes(requests, stored["driver"], stored["passenger"],
-                                                 stored["location"], hot_rows=hot_rows).collect()}
+                                                 stored["location"], rows_per_salt=rows_per_salt).collect()}
     assert outcomes == {1: ("ok", 2), 2: ("ok", 1), 3: ("ok", 2), 4: ("ok", 4),
                         5: ("invalid", 0), 6: ("ok", 1)}
