@@ -16,12 +16,12 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ridepulse.functions.decode import (classified_rows, decode_trip_messages,
                                         segment_records as strict_segment_records)
-from ridepulse.operators import lateness, lookups, metrics, quality, replay, segments
+from ridepulse.operators import fleet, lateness, lookups, metrics, quality, repair, replay, segments
 from ridepulse.schemas import DECODED_TRIP
 from ridepulse.session import discard, new_work_dir, state_partitions, written
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
-                                            list_data_files, read_family_directory,
-                                            require_data_files, scan_family)
+                                            distinct_lines, list_data_files, read_family_directory,
+                                            require_data_files, scan_family, write_compacted)
 from ridepulse.sources.tables import (read_lookup_requests, read_metric_objects,
                                       read_trip_history, read_trip_messages)
 from ridepulse.sources.topic import read_topic_dump_stream
@@ -106,9 +106,33 @@ def trip_replay_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(f"{work}/topic")
 
 
+def driver_busy_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's trips merged into unbroken busy stretches, with the idle time before each."""
+    return fleet.busy_stretches(read_trip_history(spark, tables_dir))
+
+
+def zone_flow_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and running vehicle balance of every zone per 5 minutes."""
+    return fleet.zone_flow(read_trip_history(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- topic reprocessing
 
 
+def trip_history_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip history written from the topic, each trip once; undecodable messages are quarantined."""
+    trips = _classified_table(spark, tables_dir).where("accepted").select(*DECODED_TRIP.names)
+    return written(repair.latest_trips(trips), "trip-history")
+
+
+def late_metric_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete metric rows of all windows that late trips belong to, written per family."""
+    path = new_work_dir(spark, "metric-corrections")
+    rows = repair.late_corrections(decode_trip_messages(read_trip_messages(spark, tables_dir)))
+    rows.write.partitionBy("family").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def _topic_metrics(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     trips = decode_trip_messages(read_trip_messages(spark, tables_dir))
     return metrics.window_metrics(trips, fam)
@@ -207,6 +231,13 @@ def location_metric_store_scan(spark: SparkSession, tables_dir: str) -> DataFram
     return _store_scan(spark, tables_dir, LOCATION)
 
 
+def metric_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metric files rewritten as few large ones, each line once."""
+    lines = written(distinct_lines(read_metric_objects(spark, tables_dir)), "metric-lines")
+    write_compacted(lines, new_work_dir(spark, "compacted-store"))
+    return lines
+
+
 # Representative single lookups: the partner fleet's driver id, the corporate
 # passenger account, and trips leaving the busiest zone.
 SAMPLE_DRIVER = "D9000017"

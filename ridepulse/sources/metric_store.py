@@ -167,3 +167,19 @@ def scan_family_roots(spark: SparkSession, roots: list[str], family: MetricFamil
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def distinct_lines(objects: DataFrame) -> DataFrame:
+    """``prefix, line, copies`` of every distinct line that the data files of the metric families hold."""
+    files = objects.where(is_data_file(F.col("object_key"))).withColumn("prefix", object_prefix(F.col("object_key")))
+    files = files.where(F.col("prefix").isin([family.prefix for family in FAMILIES.values()]))
+    return (files.select("prefix", F.explode(_non_empty_lines(F.col("body"))).alias("line"))
+            .groupBy("prefix", "line").agg(F.count("*").alias("copies")))
+
+
+def write_compacted(lines: DataFrame, root: str, file_bytes: int = 128 << 20) -> None:
+    """Write lines as few large data files under ``<root>/<prefix>/``, which the scans read like the originals."""
+    sizes = lines.groupBy("prefix").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    for prefix, size in sizes.collect():  # one row per metric family
+        (lines.where(F.col("prefix") == prefix).select("line").repartition(size // file_bytes + 1)
+         .write.text(f"{root}/{prefix}"))
