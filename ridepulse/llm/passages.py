@@ -48,17 +48,15 @@ def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     for rows, data, offsets in text_blocks(table):
         tokens, firsts = words(data, offsets)
         texts += [tokens[first:last].astype(np.uint32) for first, last in zip(firsts[:-1], firsts[1:], strict=True)]
-        if len(tokens) < SEED:
-            continue
         count = len(tokens) - SEED + 1
+        if count < WINDOW:
+            continue
         codes = mix(sum(tokens[k:k + count] * weights[k + 1] for k in range(SEED)))
-        outside = np.uint64(2**64 - 1)
-        for end in firsts[1:-1]:  # sequences that run into the next text
-            codes[max(0, end - SEED + 1):end] = outside
-        padded = np.concatenate([codes, np.full(WINDOW - 1, outside)])
-        windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
-        at = np.unique(windows.argmin(axis=1) + np.arange(count))
-        at = at[(at < count) & (padded[at] != outside)]
+        inside = np.ones(count - WINDOW + 1, dtype=bool)  # windows that don't run into the next text
+        for end in firsts[1:-1]:
+            inside[max(0, end - SEED - WINDOW + 2):end] = False
+        windows = np.lib.stride_tricks.sliding_window_view(codes, WINDOW)
+        at = np.unique((windows.argmin(axis=1) + np.arange(len(windows)))[inside])
         row = np.searchsorted(firsts, at, side="right") - 1
         parts.append((codes[at], row + rows.start, at - firsts[row]))
     if not parts:
@@ -261,10 +259,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     from 0), ``source_id, source_first_word`` and ``equal_share``, the share of
     equal words after alignment (0.75 or more). A passage is traced to the first
     document of its seeds, not to every copy. Documents that repeat nothing have
-    no row. Rows without an id or text, and repeated rows of one id, add nothing.
+    no row. Rows without an id or text are left out; rows of one id don't repeat
+    each other, and give their passages each.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+        F.col("doc_id").cast("long").alias("doc_id"), "text")
     chunks = count_chunks(docs)
     parts = 2 * chunks
     texts = deal(docs, chunks, "doc_id", "text").groupBy("chunk")
