@@ -1,4 +1,4 @@
-"""ridepulse: ride-hailing trip metrics on Spark.
+"""ridepulse: ride-hailing trip metrics and training-data preparation on Spark.
 
 Trip events arrive as JSON messages on a topic (or as a Parquet history file).
 The library decodes them, computes 5-minute event-time metrics per driver,
@@ -13,6 +13,7 @@ Layout:
     operators/  DataFrame -> DataFrame jobs: metrics, segments, replay, lateness, lookups
     streaming/  long-running Structured Streaming jobs and their sinks
     plans/      named jobs over a folder of tables, each returning a DataFrame
+    llm/        text corpora for language models, a part of its own
 """
 
 __version__ = "0.1.0"
