@@ -8,8 +8,11 @@ so far leave almost no chance that it is similar enough. Survivors are
 confirmed on the full shingle sets.
 
 Groups are needed, not all pairs. Documents with equal sets are one node. In
-every bucket the others are first compared with one pivot only; after that only
-pairs that are still in different groups are left to compare.
+every bucket the others are first compared with one pivot only, the node with the
+fewest shingles of its own, which is the least edited copy. Pairs that are then
+still in different groups are compared if they share a rare shingle. Pairs that
+share none can be similar only if both have few rare ones, and a bound on their
+similarity rules most of them out, however large their group is.
 """
 
 from __future__ import annotations
@@ -22,16 +25,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.blocks import blocks, mix, powers, text_bytes, words
+from ridepulse.llm.blocks import blocks, mix, pack, pack_sorted, powers, text_bytes, unpack, unpack_sorted, words
 from ridepulse.llm.components import connected_components
-from ridepulse.llm.tables import written
+from ridepulse.llm.exchange import count_chunks, to_parts
+from ridepulse.session import written
 
 SHINGLE, SIMILAR = 5, 75  # words; percent
 BANDS, ROWS = 40, 5
 #: Hashes compared at a time, and the chance at which a pair is given up.
 BATCH, MISS = 40, 1e-6
-PIVOT_ROUNDS = 3
 
+#: Documents that may share a rare shingle.
+RARE = 16
+
+SENT_SHINGLES = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary()),
+                           ("components", pa.binary())])
+FOUND = pa.schema([("chunk", pa.int32()), ("found", pa.binary())])
+RARE_SHINGLES = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("n", pa.int64())])
 _FACTORS = np.random.default_rng(75).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -152,56 +162,119 @@ def group_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = written(docs.mapInArrow(
         _sketch_batches, "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"), "sketches")
-    sets = (sketches.where("n_shingles > 0").groupBy("n_shingles", "same").agg(F.min("doc_id").alias("node"))
-            .where("node IS NOT NULL"))
+    # Written, so that the join below can split a set that very many documents have.
+    sets = written(sketches.where("n_shingles > 0").groupBy("n_shingles", "same").agg(F.min("doc_id").alias("node"))
+                   .where("node IS NOT NULL"), "sets")
     members = written(sketches.select("doc_id", "n_shingles", "same").join(sets, ["n_shingles", "same"], "left")
                       .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "members")
-    nodes = sketches.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nodes = sketches.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
-    banded = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    banded = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     full = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = written(banded.join(full, "band"), "buckets")
     near = buckets.select(F.col("node").alias("doc_id")).distinct()
-    texts = written(docs.join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = written(docs.join(near, "doc_id", "left_semi"), "candidate-texts")
+    own = rare_shingles(texts.withColumn("component", F.col("doc_id")), 1).select("node", F.col("n").alias("own"))
+    buckets = written(buckets.join(own, "node", "left").fillna(0, "own"), "buckets")
     sketches = written(nodes.select("doc_id", "sketch").join(near, "doc_id", "left_semi"), "candidate-sketches")
 
-    links = groups = compared = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        pairs = next_pairs(buckets, groups, turn)
-        pairs = written(pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        compared = compared.union(pairs) if compared else pairs
-        new = written(confirm_pairs(pairs, sketches, texts), "links")
-        links = links.union(new) if links else new
-        groups = written(connected_components(links), "groups")
-    if not groups:
-        return members.select("doc_id", "n_shingles", F.col("node").alias("component_id"),
-                              F.expr("doc_id <=> node").alias("kept"))
+    pairs = written(pivot_pairs(buckets), "pairs")
+    links = written(confirm_pairs(pairs, sketches, texts), "links")
+    groups = written(connected_components(links), "groups")
+    others = remaining_pairs(buckets, groups, texts).join(pairs, ["a", "b"], "left_anti")
+    more = confirm_pairs(written(others, "pairs"), sketches, texts)
+    groups = written(connected_components(links.union(more)), "groups")
     return (members.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
-def next_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``a < b`` to compare: every node of a bucket with its pivot, at last all that are left.
+def pivot_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of every node of a bucket with the bucket's pivot."""
+    order = F.struct(F.col("own") / F.col("size"), F.xxhash64("node"), "node")
+    pivots = buckets.groupBy("band").agg(F.min(order).alias("pivot"))
+    return (buckets.join(pivots.select("band", F.col("pivot.node").alias("pivot")), "band").where("node != pivot")
+            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+
+
+def _send_shingles(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        for start, stop in blocks(offsets):
+            sets = shingle_sets(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
+            codes, sizes = np.concatenate(sets), [len(own) for own in sets]
+            order = np.argsort(codes)
+            columns = {name: (np.repeat(batch[column].to_numpy()[start:stop], sizes)[order], pack)
+                       for name, column in (("nodes", "doc_id"), ("components", "component"))}
+            yield from to_parts(start, codes[order], parts, {"keys": (codes[order], pack_sorted), **columns},
+                                SENT_SHINGLES).to_batches()
+
+
+def _find_rare(table: pa.Table, limit: int, chunks: int) -> pa.Table:
+    codes = np.concatenate([unpack_sorted(keys) for keys in table["keys"].to_pylist()])
+    nodes, components = (np.concatenate([unpack(part, np.int64) for part in table[name].to_pylist()])
+                         for name in ("nodes", "components"))
+    order = np.argsort(codes, kind="stable")
+    codes, nodes, components = codes[order], nodes[order], components[order]
+    _, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    rare = counts[number] <= limit
+    codes, nodes, components = codes[rare], nodes[rare], components[rare]
+    node, n = np.unique(nodes, return_counts=True)
+    found = [np.column_stack([node, node, n])]
+    for step in range(1, min(limit, len(codes))):
+        both = np.flatnonzero((codes[step:] == codes[:-step]) & (components[step:] != components[:-step]))
+        pairs = np.unique(np.sort(np.column_stack([nodes[both], nodes[both + step]]), axis=1), axis=0)
+        found.append(np.column_stack([pairs, np.zeros(len(pairs), np.int64)]))
+    found = np.concatenate(found)
+    chunk = found[:, 0] % chunks
+    filled = np.unique(chunk)
+    return pa.table({"chunk": pa.array(filled, pa.int32()),
+                     "found": pa.array([pack(found[chunk == own].reshape(-1)) for own in filled], pa.binary())}, schema=FOUND)
+
+
+def _merge_rare(table: pa.Table) -> pa.Table:
+    """One row per text or pair from what all parts found of a chunk of texts."""
+    found = np.concatenate([unpack(part, np.int64) for part in table["found"].to_pylist()]).reshape(-1, 3)
+    both, at = np.unique(found[:, :2], axis=0, return_inverse=True)
+    n = np.bincount(at.reshape(-1), found[:, 2], len(both)).astype(np.int64)
+    return pa.table({"node": both[:, 0].copy(), "other": both[:, 1].copy(), "n": n}, schema=RARE_SHINGLES)
+
+
+def rare_shingles(texts: DataFrame, limit: int) -> DataFrame:
+    """Shingles that at most ``limit`` of the texts have: ``node, other, n``.
+
+    Rows with ``node = other`` count a text's rare shingles. The others are pairs
+    of different components that share one (``n`` is 0).
+    """
+    parts = count_chunks(texts)
+    sent = texts.mapInArrow(lambda batches: _send_shingles(batches, parts),
+                            "part int, chunk int, keys binary, nodes binary, components binary")
+    found = sent.groupBy("part").applyInArrow(lambda table: _find_rare(table, limit, parts), "chunk int, found binary")
+    return found.groupBy("chunk").applyInArrow(_merge_rare, "node long, other long, n long")
+
+
+def remaining_pairs(buckets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` in different groups that share a bucket or a rare shingle and may be similar enough.
 
-    Buckets whose nodes are all in one group need no more comparisons. Each turn
-    has other pivots.
+    Two sets that share no rare shingle have at most ``common`` shingles of each
+    in common. That bounds the similarity of a pair, and of a node with the
+    smallest set of its bucket.
     """
-    if groups:
-        buckets = (buckets.join(groups, "node", "left")
-                   .select("band", "node", F.coalesce("component", "node").alias("component")))
-        open_bands = (buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("band"))
-        buckets = buckets.join(open_bands, "band")
-    else:
-        buckets = buckets.withColumn("component", F.col("node"))
-    if turn < PIVOT_ROUNDS:
-        order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
-        others = buckets.groupBy("band").agg(F.min(order).alias("pivot")).select("band", "pivot.node", "pivot.component")
-    else:
-        others = buckets
-    others = others.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    return (buckets.join(others, "band").where("component != other_component")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    buckets = (buckets.join(groups, "node", "left")
+               .select("band", "node", "size", F.coalesce("component", "node").alias("component")))
+    mixed = (buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.min("size").alias("smallest")).where("low < high"))
+    buckets = written(buckets.join(mixed.select("band", "smallest"), "band"), "open-buckets")
+    nodes = buckets.select(F.col("node").alias("doc_id"), "component").distinct()
+    rare = written(rare_shingles(texts.join(nodes, "doc_id"), RARE), "rare-shingles")
+    counts = rare.where("node = other").select("node", F.col("n").alias("rare"))
+    left = (buckets.join(counts, "node", "left").withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0)))
+            .where(f"100 * common >= {SIMILAR} * (size + greatest(smallest, common) - common)")
+            .select("band", "node", "size", "common", "component"))
+    right = left.select("band", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "common", "component")])
+    shared = "least(common, other_common)"
+    alike = left.join(right, (left["band"] == right["band"]) & F.expr(
+        f"node < other_node AND component != other_component AND "
+        f"100 * {shared} >= {SIMILAR} * (size + other_size - {shared})"))
+    return (alike.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+            .union(rare.where("node != other").select("node", "other")).distinct())
