@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm.blocks import mix, pack, pack_sorted, pair, unpack, unpack_sorted, words
 from ridepulse.llm.exchange import count_chunks, deal, text_blocks, to_parts
-from ridepulse.llm.tables import written
+from ridepulse.session import written
 
 #: Stands for a text's end, and also for what comes before its first word.
 END = mix(np.array([1], np.uint64))[0]
 #: Held-out counts are grouped in this many steps per doubling before the weights are learned.
 STEPS = 4
+NONE = 1023
 ROUNDS = 50
 
 SENT = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -68,12 +69,24 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Counts byte plane by byte plane, which compresses well in a file."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Counts byte plane by byte plane, without the high planes that are all 0."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return planes[:max(1, 8 - int(np.argmax(planes[::-1].any(axis=1))))].tobytes()
 
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+def _from_planes(planes: bytes, count: int) -> np.ndarray:
+    full = np.zeros((count, 8), np.uint8)
+    found = np.frombuffer(planes, np.uint8).reshape(-1, count)
+    full[:, :len(found)] = found.T
+    return full.view("<u8").reshape(-1).astype(float)
+
+
+def _token_counts(batch: pa.RecordBatch):
+    """Per row the counts of its tokens and of its pairs."""
+    for at in range(0, len(batch), 256):
+        part = batch.slice(at, 256)
+        for count, *packed in zip(*(part[name].to_pylist() for name in ("n_tokens", "word_counts", "pair_counts")), strict=True):
+            yield [_from_planes(planes, count) for planes in packed]
 
 
 def _look_up(table: pa.Table, totals: pa.Table) -> pa.Table:
@@ -119,19 +132,22 @@ def bucket(context_counts: np.ndarray) -> np.ndarray:
     return np.frexp(context_counts.astype(float))[1]
 
 
+def _step(chance: np.ndarray) -> np.ndarray:
+    """Logarithms in rounded steps, from 0 up; NONE for a chance of 0."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(chance > 0, np.rint(STEPS * np.log2(chance)) + NONE // 2, NONE).astype(np.int64)
+
+
 def _held_out_cells(batches):
     """Training tokens predicted without themselves, grouped by context bucket and rounded logarithms."""
     for batch in batches:
-        cells = [np.zeros((0, 3), np.int32)]
-        for word, both in zip(batch["word_counts"].to_pylist(), batch["pair_counts"].to_pylist(), strict=True):
-            word, both = _from_planes(word).astype(float), _from_planes(both).astype(float)
+        cells = {}
+        for word, both in _token_counts(batch):
             before = contexts(word) - 1
-            with np.errstate(divide="ignore", invalid="ignore"):
-                steps = [np.where(x > 0, np.round(STEPS * np.log2(x)), 9999) for x in ((both - 1) / before, word - 1)]
-            cells.append(np.column_stack([bucket(before), *steps]).astype(np.int32))
-        found, counts = np.unique(np.concatenate(cells), axis=0, return_counts=True)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), pa.array(counts)],
-                                         ["bucket", "pair_step", "word_step", "n"])
+            codes = (bucket(before) * (NONE + 1) + _step((both - 1) / np.maximum(before, 1))) * (NONE + 1) + _step(word - 1)
+            for code, n in zip(*map(np.ndarray.tolist, np.unique(codes, return_counts=True)), strict=True):
+                cells[code] = cells.get(code, 0) + n
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(cells.keys(), pa.int64()), "n": pa.array(cells.values(), pa.int64())})
 
 
 def learn_weights(token_counts: DataFrame, n_tokens: int, n_types: int) -> np.ndarray:
@@ -139,15 +155,13 @@ def learn_weights(token_counts: DataFrame, n_tokens: int, n_types: int) -> np.nd
 
     The cells that reach the driver are bounded by the rounding, not by the corpus.
     """
-    cells = (token_counts.where("NOT held_out").select("word_counts", "pair_counts")
-             .mapInArrow(_held_out_cells, "bucket int, pair_step int, word_step int, n long")
-             .groupBy("bucket", "pair_step", "word_step").agg(F.sum("n").alias("n")).toPandas())
-    at, n = cells["bucket"].to_numpy(), cells["n"].to_numpy()
-    pair_step, word_step = cells["pair_step"].to_numpy(), cells["word_step"].to_numpy()
-    likelihood = np.column_stack([
-        np.where(pair_step == 9999, 0, np.exp2(np.where(pair_step == 9999, 0, pair_step) / STEPS)),
-        np.where(word_step == 9999, 0, np.exp2(np.where(word_step == 9999, 0, word_step) / STEPS)) / max(n_tokens - 1, 1),
-        np.full(len(cells), 1 / (n_types + 1))])
+    cells = (token_counts.where("NOT held_out").select("n_tokens", "word_counts", "pair_counts")
+             .mapInArrow(_held_out_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    codes, n = cells["cell"].to_numpy(np.int64), cells["n"].to_numpy()
+    rest, word_step = np.divmod(codes, NONE + 1)
+    at, pair_step = np.divmod(rest, NONE + 1)
+    by_pair, by_word = (np.where(step == NONE, 0, np.exp2((step - NONE // 2) / STEPS)) for step in (pair_step, word_step))
+    likelihood = np.column_stack([by_pair, by_word / max(n_tokens - 1, 1), np.full(len(n), 1 / (n_types + 1))])
     weights = np.full((65, 3), 1 / 3)
     for _ in range(ROUNDS):
         shares = weights[at] * likelihood
@@ -162,8 +176,7 @@ def learn_weights(token_counts: DataFrame, n_tokens: int, n_types: int) -> np.nd
 def _score(batches, weights: np.ndarray, n_tokens: int, n_types: int):
     for batch in batches:
         rows = []
-        for word, both in zip(batch["word_counts"].to_pylist(), batch["pair_counts"].to_pylist(), strict=True):
-            word, both = _from_planes(word).astype(float), _from_planes(both).astype(float)
+        for word, both in _token_counts(batch):
             before = contexts(word)
             weight = weights[bucket(before)].T
             chance = (weight[0] * both / np.maximum(before, 1) + weight[1] * word / max(n_tokens, 1)
