@@ -14,7 +14,8 @@ the next. Three things keep this small enough to shuffle:
 * Only where one 24-byte bucket holds different runs, as at the ends of a
   shared passage, are the runs taken apart into single passages.
 
-Identifiers are 64-bit fingerprints; runs have to agree in two of them.
+Identifiers are 64-bit fingerprints. Runs have to agree in their bucket's and in
+48 bits of their own, which leaves two bytes less to shuffle for each.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def find_runs(table: pa.Table) -> dict[str, np.ndarray]:
             first = np.repeat(first, pieces) + number * WINDOWS
             last = np.minimum(np.repeat(last, pieces), first + WINDOWS - 1)
         row = np.searchsorted(offsets, first, side="right") - 1
-        parts.append((mix(least[first]), pair(deep[first], deep[last]) + (last - first).astype(np.uint64),
+        parts.append((mix(least[first]),
+                      (pair(deep[first], deep[last]) + (last - first).astype(np.uint64)) >> np.uint64(16),
                       docs[rows][row], first - offsets[row], last - offsets[row], first + done))
         passages.append(deep)
         done += len(deep)
