@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm import bpe, contamination, minhash, quality, suffixes
 from ridepulse.llm.jobs import RANKS
-from ridepulse.llm.tables import read_texts, written
+from ridepulse.llm.tables import read_texts
+from ridepulse.session import written
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     carried = [name for name in docs.columns if name not in ("doc_id", "text")]
     left = suffixes.remove_repeats(docs.withColumn("is_null", F.isnull("text")), *carried, "is_null")
-    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
     text = F.when(~F.col("carried.is_null"), F.coalesce(text, F.col("kept").cast("string")))
     left = left.select("doc_id", text.alias("text"), *(F.col(f"carried.`{name}`") for name in carried), "n_removed")
     if "n_chars" in carried:

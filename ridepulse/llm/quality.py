@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.tables import written
+from ridepulse.session import written
 
 SPACE = r"\x20\x09-\x0D"
 #: Words in a window; windows found twice in a text count as repetition.
@@ -89,7 +89,8 @@ def judge_documents(docs: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     are judged alike and each counts for its host. An empty table gives no rows.
     """
     measured = written(measure(docs), "document-measures")
-    hosts = judge_hosts(measured).select("source", F.col("failure_rate").alias("host_failure_rate"))
+    # Written, so that the join can split a host that very many documents come from.
+    hosts = written(judge_hosts(measured).select("source", F.col("failure_rate").alias("host_failure_rate")), "hosts")
     base_failed = " OR ".join(f"({rule})" for rule in RULES.values())
     strict_failed = " OR ".join(f"({rule})" for rule in STRICT_RULES.values())
     return (measured.join(hosts, "source")

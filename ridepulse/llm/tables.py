@@ -1,25 +1,12 @@
-"""Text tables of a folder, and intermediate tables in the shared working folder."""
+"""Text tables of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.session import new_work_dir
 from ridepulse.sources.tables import table_path
 
 
 def read_texts(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """A text table (``documents``, ``pages``, ``benchmark``) of a folder."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def written(frame: DataFrame, purpose: str) -> DataFrame:
-    """The frame written once to the shared working folder and read back.
-
-    Later steps then start from the files instead of from the whole lineage,
-    also after executors are lost.
-    """
-    spark = frame.sparkSession
-    path = new_work_dir(spark, purpose)
-    frame.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
