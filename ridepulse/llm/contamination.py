@@ -1,11 +1,11 @@
 """Benchmark items that leaked into training texts, edited copies included.
 
-An item's three-word sequences are its seeds. All documents are searched for
-them once to learn in how many each occurs, and each item then keeps its rare
-ones, judged by its own median, so that common phrases lead nowhere while an
-item that leaked often still has seeds. Where a text holds two of an item's seeds about as far apart as the
-item does, the passage around them is aligned with the item word by word
-(Smith-Waterman), and the alignment's score decides.
+An item's three-word sequences are its seeds, however often they occur: what is
+left of an item that was copied often is frequent, too. Where a text holds two of
+an item's seeds about as far apart as the item does, the passage around them is
+aligned with the item word by word (Smith-Waterman), and the alignment's score
+decides. Passages that hold too few of the item's words to reach the least score,
+as around common phrases, are passed over before that.
 
 The items are taken in blocks of bounded size, each searched for in all
 documents, so that what every task holds doesn't depend on the benchmark's size.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ridepulse.llm.blocks import PUNCTUATION, blocks, mix, text_bytes, words
 
-SEED, COMMON = 3, 10
+SEED = 3
 #: Items searched for at a time.
 BLOCK_ITEMS = 20_000
 #: Words by which two seeds may be nearer or farther apart in a text than in the item.
@@ -57,24 +57,10 @@ class SeedIndex:
         self.ids = ids
         self.tokens, self.firsts = words(data, offsets, PUNCTUATION)
         codes, at = seeds(self.tokens, self.firsts)
-        self._fill(codes, at)
-
-    def _fill(self, codes: np.ndarray, at: np.ndarray) -> None:
         order = np.argsort(codes, kind="stable")
         self.codes, self.at = codes[order], at[order]
         self.item = np.searchsorted(self.firsts, self.at, side="right") - 1
 
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Drop seeds that occur in ``COMMON`` times more documents than their item's median seed, or in none."""
-        counts = np.array([frequency.get(int(code), 0) for code in self.codes.view(np.int64)])
-        keep = np.zeros(len(counts), dtype=bool)
-        by_item = np.argsort(self.item, kind="stable")
-        for own in np.split(by_item, np.flatnonzero(np.diff(self.item[by_item])) + 1):
-            seen = own[counts[own] > 0]
-            if len(seen):
-                keep[seen] = counts[seen] <= COMMON * np.median(counts[seen])
-        self._fill(self.codes[keep], self.at[keep])
-
     def search(self, codes: np.ndarray) -> np.ndarray:
         """Rows of ``codes`` that are seeds."""
         known = np.zeros(FILTER, dtype=bool)
@@ -94,17 +80,6 @@ def text_seeds(batch: pa.RecordBatch, index: SeedIndex) -> Iterator[tuple]:
         yield start, tokens, firsts, codes[found], at[found]
 
 
-def _count_seeds(batches: Iterator[pa.RecordBatch], index: SeedIndex) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(index.codes), np.int64)
-    for batch in batches:
-        for _, _, firsts, codes, at in text_seeds(batch, index):
-            text = np.searchsorted(firsts, at, side="right")
-            once = np.unique(np.stack([text, np.searchsorted(index.codes, codes)]), axis=1)[1]
-            counts += np.bincount(once, minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(index.codes[seen].view(np.int64)), pa.array(counts[seen])], ["seed", "n"])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment score, and the passage's word with which it ends."""
     steps = np.arange(len(passage) + 1) * -GAP
@@ -139,6 +114,8 @@ def _find_leaks(batches: Iterator[pa.RecordBatch], index: SeedIndex) -> Iterator
                     continue
                 first = max(firsts[text[low]], shift[low] - SLACK)
                 last = min(firsts[text[low] + 1], shift[high - 1] + len(own) + SLACK)
+                if np.isin(own, tokens[first:last]).sum() < LEAST_SCORE * len(own):
+                    continue
                 score, end = align(own, tokens[first:last])
                 if score >= LEAST_SCORE * MATCH * len(own):
                     _, back = align(own[::-1], tokens[first:first + end + 1][::-1])
@@ -174,8 +151,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).collect()
         index = SeedIndex([row.item_id for row in block], [row.text for row in block])
         if len(index.codes):
-            counts = docs.mapInArrow(partial(_count_seeds, index=index), "seed long, n long")
-            index.keep_rare(dict(counts.groupBy("seed").agg(F.sum("n")).collect()))
-            if len(index.codes):
-                found.append(docs.mapInArrow(partial(_find_leaks, index=index), result))
+            found.append(docs.mapInArrow(partial(_find_leaks, index=index), result))
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], result)

@@ -47,6 +47,14 @@ def test_leaks_are_found_with_their_place(spark, make_docs, odd_rows, block_item
     assert (found[100, 0].score, found[100, 0].first_word, found[100, 0].last_word) == (1, 50, 89)
 
 
+def test_edited_copies_are_found_however_many_there_are(spark, make_docs):
+    item = prose(7100, 40)
+    edited = " ".join("changed" if at % 5 == 4 else word for at, word in enumerate(item.split()))
+    rows = [(0, f"{prose(1, 50)} {item}")] + [(i, f"{prose(i + 1, 50)} {edited} {prose(i + 90, 20)}") for i in range(1, 31)]
+    found = find_leaks(make_docs(rows), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(31))
+
+
 def test_no_items_and_no_documents(spark, make_docs):
     items = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
     assert find_leaks(make_docs([(1, "one two three four five")]), items.limit(0)).count() == 0
