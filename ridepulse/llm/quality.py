@@ -3,8 +3,9 @@
 Every document is measured and checked against fixed rules. The failures are
 counted per host, and each host's failure rate is shrunk towards the rate of
 all hosts with a beta prior fitted to them, so that a host with few documents
-isn't judged by chance. Of hosts that fail too often even so, documents must
-pass the stricter rules as well; clean documents stay on any host.
+isn't judged by chance. Signs that can be harmless, such as the bars of a table,
+are judged by the stricter rules, whose limits are the wider the less a host fails
+compared with the prior's mean; clean documents stay on any host.
 All steps are built-in Spark functions.
 """
 
@@ -22,12 +23,16 @@ WINDOW = 5
 RULES = {
     "too_short": "n_words < 10",
     "repetitive": "100 * n_repeat_words > 20 * n_words",
+    "mostly_symbols": "4 * n_symbols > word_chars",
 }
+#: The limits hold for a ``tolerance`` of 1 and grow with it.
 STRICT_RULES = {
-    "symbols": "10 * n_symbols > word_chars",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "odd_words": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "symbols": "10 * n_symbols > tolerance * word_chars",
+    "repeated_lines": "10 * n_dup_lines > 3 * tolerance * n_lines",
+    "odd_words": "tolerance * word_chars < 2 * n_words or word_chars > 15 * tolerance * n_words",
 }
+#: Times the mean failure rate from which a host gets no tolerance.
+POOR_HOST = 2
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -65,35 +70,39 @@ def measure(docs: DataFrame) -> DataFrame:
         so_far -> so_far.words), 0L)""")).drop("windows")
 
 
-def judge_hosts(measured: DataFrame) -> DataFrame:
-    """``source, n_docs, n_failed, failure_rate`` per host, the rate shrunk towards all hosts'.
+def judge_hosts(measured: DataFrame, worst_rate: float = 0.5) -> DataFrame:
+    """``source, n_docs, n_failed, failure_rate, tolerance`` per host, the rate shrunk towards all hosts'.
 
     The prior is the beta distribution with the mean and variance of the hosts'
-    own rates, held to the weight of 1 to 1,000 documents.
+    own rates, held to the weight of 1 to 1,000 documents. The tolerance is 1 for
+    hosts that fail at twice the prior's mean or at ``worst_rate``, and grows as the
+    rate falls below that.
     """
     failed = " OR ".join(f"({rule})" for rule in [*RULES.values(), *STRICT_RULES.values()])
-    hosts = measured.groupBy("source").agg(
+    hosts = measured.withColumn("tolerance", F.lit(1)).groupBy("source").agg(
         F.count("*").alias("n_docs"), F.count_if(F.expr(failed)).alias("n_failed"))
     spread = hosts.agg(F.avg(F.expr("n_failed / n_docs")).alias("mean"),
                        F.var_pop(F.expr("n_failed / n_docs")).alias("variance")).first()
     mean, variance = spread["mean"] or 0.0, spread["variance"] or 0.0
     weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1000.0) if variance else 1000.0
-    return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    hosts = hosts.withColumn("failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    poor = min(POOR_HOST * mean, worst_rate)
+    return hosts.withColumn("tolerance", F.expr(f"greatest(1D, try_divide({poor!r}D, failure_rate))"))
 
 
 def judge_documents(docs: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     """The measures of every document with ``base_failed``, ``host_failure_rate`` and ``kept``.
 
-    A document goes if it fails one of ``RULES``, or if its host's failure rate
-    is above ``worst_rate`` and it fails one of ``STRICT_RULES``. Repeated rows
-    are judged alike and each counts for its host. An empty table gives no rows.
+    A document goes if it fails one of ``RULES``, or one of ``STRICT_RULES`` with
+    its host's tolerance; from ``worst_rate`` a host has none. Repeated rows are
+    judged alike and each counts for its host. An empty table gives no rows.
     """
     measured = written(measure(docs), "document-measures")
     # Written, so that the join can split a host that very many documents come from.
-    hosts = written(judge_hosts(measured).select("source", F.col("failure_rate").alias("host_failure_rate")), "hosts")
+    hosts = written(judge_hosts(measured, worst_rate).select(
+        "source", F.col("failure_rate").alias("host_failure_rate"), "tolerance"), "hosts")
     base_failed = " OR ".join(f"({rule})" for rule in RULES.values())
     strict_failed = " OR ".join(f"({rule})" for rule in STRICT_RULES.values())
     return (measured.join(hosts, "source")
             .withColumn("base_failed", F.expr(base_failed))
-            .withColumn("kept", F.expr(
-                f"NOT base_failed AND NOT (host_failure_rate > {worst_rate} AND ({strict_failed}))")))
+            .withColumn("kept", F.expr(f"NOT base_failed AND NOT ({strict_failed})")).drop("tolerance"))
