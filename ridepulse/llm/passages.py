@@ -1,9 +1,12 @@
 """Passages that repeat an earlier document, edited copies included.
 
 Seeds are five-word sequences. Of six neighbouring ones the smallest by
-fingerprint is taken, so equal passages choose equal seeds. Every seed is
+fingerprint is taken, so equal passages choose equal seeds. From the same
+places start longer seeds, up to nearly the length of a passage. Every seed is
 traced to the first document that holds it, which gives each later document
-one partner per seed however many copies exist. Matches with one partner are
+one partner per seed however many copies exist. The pieces of a passage may have
+stood in other documents before; its longer seeds still lead to the document
+that first held them together. Matches with one partner are
 chained in order of both texts: a chain earns its matched words and pays for
 the gaps, and a Fenwick tree finds the best chain to continue. The words of
 promising chains are then sent to the partner's text and aligned with it.
@@ -20,6 +23,8 @@ from ridepulse.llm.blocks import mix, pack, pack_sorted, powers, unpack, unpack_
 from ridepulse.llm.exchange import chunk_of, count_chunks, deal, text_blocks, to_parts
 
 SEED, WINDOW = 5, 6
+#: Words by which longer seeds grow (two short ones), and those of the longest: it fits any passage.
+STEP, LONGEST = 2 * SEED, 45
 #: What a word of gap costs, in matched words, and words of a gap that no chain crosses.
 GAP_COST, LONGEST_GAP = 0.1, 60
 #: Matched stretch from which a chain is aligned, and words and share of equal words that make a repeat.
@@ -42,8 +47,8 @@ def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
-def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Fingerprint, table row and word position of each seed of a chunk, and the words of each text."""
+def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Fingerprint, table row, word position and length of each seed of a chunk, and the words of each text."""
     weights, parts, texts = powers(SEED + 1, 0x9E3779B97F4A7C15), [], []
     for rows, data, offsets in text_blocks(table):
         tokens, firsts = words(data, offsets)
@@ -58,14 +63,20 @@ def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
         windows = np.lib.stride_tricks.sliding_window_view(codes, WINDOW)
         at = np.unique((windows.argmin(axis=1) + np.arange(len(windows)))[inside])
         row = np.searchsorted(firsts, at, side="right") - 1
-        parts.append((codes[at], row + rows.start, at - firsts[row]))
+        found = codes[at]
+        parts.append((found, row + rows.start, at - firsts[row], np.full(len(at), SEED)))
+        for length in range(SEED, LONGEST, STEP):
+            fits = at + length + STEP <= firsts[row + 1]
+            at, row, found = at[fits], row[fits], found[fits]
+            found = mix(found * weights[1] + codes[at + length] * weights[2] + codes[at + length + SEED] * weights[3])
+            parts.append((found, row + rows.start, at - firsts[row], np.full(len(at), length + STEP)))
     if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), texts
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, texts
     return *map(np.concatenate, zip(*parts, strict=True)), texts
 
 
 def _send_seeds(table: pa.Table, parts: int) -> pa.Table:
-    codes, row, at, _ = find_seeds(table)
+    codes, row, at, _, _ = find_seeds(table)
     docs = table["doc_id"].to_numpy()[row]
     order = np.lexsort((at, docs, codes))
     new = np.ones(len(order), dtype=bool)
@@ -162,7 +173,7 @@ def chain(matches: np.ndarray) -> list[np.ndarray]:
 
 
 def _chain_seeds(table: pa.Table, firsts: pa.Table) -> pa.Table:
-    codes, row, at, texts = find_seeds(table)
+    codes, row, at, length, texts = find_seeds(table)
     ids = table["doc_id"].to_numpy()
     docs = ids[row]
     firsts = firsts.sort_by("part")
@@ -177,6 +188,11 @@ def _chain_seeds(table: pa.Table, firsts: pa.Table) -> pa.Table:
     source_at = np.where(found_docs == NONE, at[own], found_at)[number]
     later = source < docs[order]
     row, at, source, source_at = row[order][later], at[order][later], source[later], source_at[later]
+    # A longer seed counts as the short ones that it is made of.
+    pieces = length[order][later] // SEED
+    each = np.repeat(np.arange(len(pieces)), pieces)
+    ahead = SEED * (np.arange(len(each)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    row, at, source, source_at = row[each], at[each] + ahead, source[each], source_at[each] + ahead
     order = np.lexsort((source, row))
     row, at, source, source_at = row[order], at[order], source[order], source_at[order]
     bounds = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (source[1:] != source[:-1]))) if len(row) else []
@@ -258,7 +274,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     One row per passage: ``doc_id, first_word, last_word`` (space-separated words
     from 0), ``source_id, source_first_word`` and ``equal_share``, the share of
     equal words after alignment (0.75 or more). A passage is traced to the first
-    document of its seeds, not to every copy. Documents that repeat nothing have
+    documents of its seeds, short and long, not to every copy. Documents that repeat nothing have
     no row. Rows without an id or text are left out; rows of one id don't repeat
     each other, and give their passages each.
     """

@@ -64,6 +64,15 @@ def test_repeats_are_found_where_they_are(make_docs, odd_rows, monkeypatch, chun
         assert best.source_id < doc_id and best.equal_share >= 0.75
 
 
+def test_a_passage_made_of_older_pieces_meets_its_source(make_docs):
+    first, second = prose(501, 40), prose(502, 40)
+    rows = [(1, f"{prose(1, 40)} {first} {prose(2, 40)}"), (2, f"{prose(3, 40)} {second} {prose(4, 40)}"),
+            (3, f"{prose(5, 40)} {first} {second} {prose(6, 40)}"), (4, f"{prose(7, 30)} {first} {second} {prose(8, 30)}")]
+    found = [r for r in find_repeats(make_docs(rows)).collect() if r.last_word - r.first_word >= 75]
+    assert [(r.doc_id, r.source_id) for r in found] == [(4, 3)]
+    assert abs(found[0].first_word - 30) <= 3 and abs(found[0].source_first_word - 40) <= 3
+
+
 def test_tiny_tables(make_docs):
     assert find_repeats(make_docs([])).count() == 0
     assert find_repeats(make_docs([(None, prose(1, 90)), (1, prose(1, 90)), (1, prose(1, 90))])).count() == 0
