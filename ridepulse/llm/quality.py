@@ -23,8 +23,9 @@ WINDOW = 5
 RULES = {
     "too_short": "n_words < 10",
     "repetitive": "100 * n_repeat_words > 20 * n_words",
-    "mostly_symbols": "4 * n_symbols > word_chars",
 }
+#: Signs that are clear on any host, although the text may be long enough and varied.
+CLEAR_RULES = {"mostly_symbols": "4 * n_symbols > word_chars"}
 #: The limits hold for a ``tolerance`` of 1 and grow with it.
 STRICT_RULES = {
     "symbols": "10 * n_symbols > tolerance * word_chars",
@@ -78,7 +79,7 @@ def judge_hosts(measured: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     hosts that fail at twice the prior's mean or at ``worst_rate``, and grows as the
     rate falls below that.
     """
-    failed = " OR ".join(f"({rule})" for rule in [*RULES.values(), *STRICT_RULES.values()])
+    failed = " OR ".join(f"({rule})" for rule in [*RULES.values(), *CLEAR_RULES.values(), *STRICT_RULES.values()])
     hosts = measured.withColumn("tolerance", F.lit(1)).groupBy("source").agg(
         F.count("*").alias("n_docs"), F.count_if(F.expr(failed)).alias("n_failed"))
     spread = hosts.agg(F.avg(F.expr("n_failed / n_docs")).alias("mean"),
@@ -93,8 +94,8 @@ def judge_hosts(measured: DataFrame, worst_rate: float = 0.5) -> DataFrame:
 def judge_documents(docs: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     """The measures of every document with ``base_failed``, ``host_failure_rate`` and ``kept``.
 
-    A document goes if it fails one of ``RULES``, or one of ``STRICT_RULES`` with
-    its host's tolerance; from ``worst_rate`` a host has none. Repeated rows are
+    ``base_failed`` tells whether a document fails one of ``RULES``. It goes then, or if it
+    fails one of ``CLEAR_RULES``, or one of ``STRICT_RULES`` with its host's tolerance; from ``worst_rate`` a host has none. Repeated rows are
     judged alike and each counts for its host. An empty table gives no rows.
     """
     measured = written(measure(docs), "document-measures")
@@ -102,7 +103,7 @@ def judge_documents(docs: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     hosts = written(judge_hosts(measured, worst_rate).select(
         "source", F.col("failure_rate").alias("host_failure_rate"), "tolerance"), "hosts")
     base_failed = " OR ".join(f"({rule})" for rule in RULES.values())
-    strict_failed = " OR ".join(f"({rule})" for rule in STRICT_RULES.values())
+    strict_failed = " OR ".join(f"({rule})" for rule in [*CLEAR_RULES.values(), *STRICT_RULES.values()])
     return (measured.join(hosts, "source")
             .withColumn("base_failed", F.expr(base_failed))
             .withColumn("kept", F.expr(f"NOT base_failed AND NOT ({strict_failed})")).drop("tolerance"))
