@@ -7,11 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import bpe, contamination, licenses, lm, minhash, passages, quality, sharding, suffixes, warc
+from ridepulse.llm import (
+    bpe,
+    collocations,
+    contamination,
+    licenses,
+    lm,
+    merge_queue,
+    minhash,
+    passages,
+    quality,
+    sharding,
+    suffixes,
+    warc,
+)
 from ridepulse.llm.tables import read_texts
 from ridepulse.session import new_work_dir
 
-RANKS = "byte_bpe_multi_50k.tiktoken"
+RANKS, TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +38,16 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rank file is looked up in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    coded = bpe.decode_documents(bpe.encode_documents(read_texts(spark, tables_dir), ranks), ranks)
+    return _digests(bpe.decode_documents(bpe.encode_documents(read_texts(spark, tables_dir), ranks), ranks))
+
+
+def merged_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`token_round_trip`, by the merges of a tokenizer file from the same folder."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return _digests(merge_queue.decode_documents(merge_queue.encode_documents(read_texts(spark, tables_dir), path), path))
+
+
+def _digests(coded: DataFrame) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -71,3 +93,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds in the same or an edited form."""
     return passages.find_repeats(read_texts(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations.find_collocations(read_texts(spark, tables_dir))
