@@ -25,7 +25,7 @@ from ridepulse.llm.exchange import count_chunks
 from ridepulse.session import written
 
 #: Text bytes of an automaton, and of the texts whose phrases fill a range.
-AUTOMATON_BYTES, RANGE_BYTES = 8 << 20, 4 << 20
+AUTOMATON_BYTES, RANGE_BYTES = 4 << 20, 4 << 20
 #: A phrase of so many occurrences is a candidate.
 LEAST_COUNT = 10
 #: Percent of a phrase's occurrences inside a longer one from which only the longer one counts.
