@@ -1,21 +1,24 @@
 """Passages that repeat an earlier document, edited copies included.
 
 Seeds are five-word sequences. Of six neighbouring ones the smallest by
-fingerprint is taken, so equal passages choose equal seeds. From the same
-places start longer seeds, up to nearly the length of a passage. Every seed is
+fingerprint is taken, so equal passages choose equal seeds. Every seed is
 traced to the first document that holds it, which gives each later document
 one partner per seed however many copies exist. The pieces of a passage may have
-stood in other documents before; its longer seeds still lead to the document
-that first held them together. Matches with one partner are
-chained in order of both texts: a chain earns its matched words and pays for
-the gaps, and a Fenwick tree finds the best chain to continue. The words of
-promising chains are then sent to the partner's text and aligned with it.
+stood in other documents before. Where neighbouring seeds lead to different places
+although others hold them all, longer seeds, up to nearly the length of a passage,
+lead to the document that first held the pieces together. Matches with one partner
+are chained in order of both texts: a chain earns its matched words and pays for
+the gaps, and a Fenwick tree finds the best chain near enough to continue. The words
+of promising chains are then sent to the partner's text and aligned with it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ LEAST_CHAIN, LEAST_WORDS, LEAST_EQUAL = 20, 50, 0.75
 MARGIN = 24
 
 NONE = -2**63
+NO_CHAIN = (-np.inf, -1)
 SENT = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
                   ("at", pa.binary())])
 FIRSTS = pa.schema([("chunk", pa.int32()), ("part", pa.int32()), ("docs", pa.binary()), ("at", pa.binary())])
@@ -47,8 +51,26 @@ def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
-def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Fingerprint, table row, word position and length of each seed of a chunk, and the words of each text."""
+class Seeds(NamedTuple):
+    """Seeds of a chunk: fingerprint, table row, first word in the text, length in words."""
+    codes: np.ndarray
+    row: np.ndarray
+    at: np.ndarray
+    length: np.ndarray
+
+    def take(self, which: np.ndarray) -> Seeds:
+        return Seeds(*(values[which] for values in self))
+
+
+class Places(NamedTuple):
+    """The first place of each seed in all documents, and whether others hold it, too."""
+    docs: np.ndarray
+    at: np.ndarray
+    repeated: np.ndarray
+
+
+def find_seeds(table: pa.Table) -> tuple[Seeds, list[np.ndarray]]:
+    """The short seeds of a chunk by row and place, and the words of each text."""
     weights, parts, texts = powers(SEED + 1, 0x9E3779B97F4A7C15), [], []
     for rows, data, offsets in text_blocks(table):
         tokens, firsts = words(data, offsets)
@@ -63,39 +85,84 @@ def find_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         windows = np.lib.stride_tricks.sliding_window_view(codes, WINDOW)
         at = np.unique((windows.argmin(axis=1) + np.arange(len(windows)))[inside])
         row = np.searchsorted(firsts, at, side="right") - 1
-        found = codes[at]
-        parts.append((found, row + rows.start, at - firsts[row], np.full(len(at), SEED)))
-        for length in range(SEED, LONGEST, STEP):
-            fits = at + length + STEP <= firsts[row + 1]
-            at, row, found = at[fits], row[fits], found[fits]
-            found = mix(found * weights[1] + codes[at + length] * weights[2] + codes[at + length + SEED] * weights[3])
-            parts.append((found, row + rows.start, at - firsts[row], np.full(len(at), length + STEP)))
+        parts.append(Seeds(codes[at], row + rows.start, at - firsts[row], np.full(len(at), SEED)))
     if not parts:
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, texts
-    return *map(np.concatenate, zip(*parts, strict=True)), texts
+        return Seeds(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3), texts
+    return Seeds(*map(np.concatenate, zip(*parts, strict=True))), texts
 
 
-def _send_seeds(table: pa.Table, parts: int) -> pa.Table:
-    codes, row, at, _, _ = find_seeds(table)
-    docs = table["doc_id"].to_numpy()[row]
-    order = np.lexsort((at, docs, codes))
+def find_long_seeds(seeds: Seeds, places: Places, texts: list[np.ndarray]) -> Seeds:
+    """Longer seeds over pieces that are all repeated, but didn't first stand together.
+
+    A copy of the same words has the same short seeds, except for those so close to an
+    end that words beyond it matter. Only the others decide, so that all copies agree.
+    """
+    starts = np.cumsum([0, *map(len, texts)])
+    word = starts[seeds.row] + seeds.at
+    shift = places.at - seeds.at
+    strange = np.concatenate([[0], np.cumsum(~places.repeated)])
+    joint = np.zeros(len(word) + 1, np.int64)  # seeds so far that don't go on where the one before would
+    joint[2:] = np.cumsum((places.docs[1:] != places.docs[:-1]) | (shift[1:] != shift[:-1]))
+    tokens = np.concatenate([*texts, np.zeros(0, np.uint32)]).astype(np.uint64)
+    weights, found = powers(LONGEST + 1, 0xC2B2AE3D27D4EB4F)[1:], []
+    for length in range(SEED + STEP, LONGEST + 1, STEP):
+        first = np.searchsorted(word, word + WINDOW - 1)
+        last = np.searchsorted(word, word + length - SEED - WINDOW + 1, side="right")  # one beyond
+        inner = np.flatnonzero(places.repeated & (last > first) & (strange[last] == strange[first])
+                               & (word + length <= starts[seeds.row + 1]))
+        low = first[inner]
+        apart = (joint[last[inner]] > joint[low + 1]) | (places.docs[low] != places.docs[inner]) | (shift[low] != shift[inner])
+        inner = inner[apart]
+        for at in range(0, len(inner), 1 << 16):
+            own = inner[at:at + (1 << 16)]
+            codes = mix((tokens[word[own][:, None] + np.arange(length)] * weights[:length]).sum(axis=1, dtype=np.uint64))
+            found.append(Seeds(codes, seeds.row[own], seeds.at[own], np.full(len(own), length)))
+    return Seeds(*map(np.concatenate, zip(*found, strict=True))) if found else seeds.take(np.zeros(0, int))
+
+
+def first_in_chunk(seeds: Seeds, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct seed its first place in the chunk; for each seed which distinct one it is."""
+    order = np.lexsort((seeds.at, docs[seeds.row], seeds.codes))
     new = np.ones(len(order), dtype=bool)
-    new[1:] = codes[order][1:] != codes[order][:-1]
-    first = order[new]
-    return to_parts(table["chunk"][0].as_py(), codes[first], parts, {
-        "keys": (codes[first], pack_sorted), "docs": (docs[first], pack), "at": (at[first], pack)}, SENT)
+    new[1:] = seeds.codes[order][1:] != seeds.codes[order][:-1]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
+def document_ids(table: pa.Table) -> np.ndarray:
+    return table["doc_id"].to_numpy()
+
+
+def _send(table: pa.Table, seeds: Seeds, parts: int) -> pa.Table:
+    docs = document_ids(table)
+    first, _ = first_in_chunk(seeds, docs)
+    own = seeds.take(first)
+    return to_parts(table["chunk"][0].as_py(), own.codes, parts, {
+        "keys": (own.codes, pack_sorted), "docs": (docs[own.row], pack), "at": (own.at, pack)}, SENT)
+
+
+def _send_seeds(table: pa.Table, parts: int) -> pa.Table:
+    return _send(table, find_seeds(table)[0], parts)
+
+
+def _send_long_seeds(table: pa.Table, firsts: pa.Table, parts: int) -> pa.Table:
+    seeds, texts = find_seeds(table)
+    return _send(table, find_long_seeds(seeds, look_up(table, seeds, firsts), texts), parts)
 
 
 def _trace_seeds(table: pa.Table) -> pa.Table:
-    """The first document of each seed that several chunks hold, and the place in it."""
+    """Where each seed first stood; for the chunk that holds that place itself, whether others hold the seed."""
     sent = [unpack_sorted(keys) for keys in table["keys"].to_pylist()]
     codes = np.concatenate(sent)
     docs, at = (np.concatenate([unpack(part, np.int64) for part in table[name].to_pylist()]) for name in ("docs", "at"))
     order = np.lexsort((at, docs, codes))
     new = np.ones(len(order), dtype=bool)
     new[1:] = codes[order][1:] != codes[order][:-1]
-    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    number = np.cumsum(new) - 1
+    first = order[np.flatnonzero(new)][number]
     found_docs, found_at = np.full(len(codes), NONE), np.zeros(len(codes), np.int64)
+    found_at[order] = np.bincount(number)[number] > 1
     later = docs[order] > docs[first]
     found_docs[order[later]], found_at[order[later]] = docs[first[later]], at[first[later]]
     bounds = np.cumsum([len(keys) for keys in sent])[:-1]
@@ -104,6 +171,18 @@ def _trace_seeds(table: pa.Table) -> pa.Table:
         for name, values in (("docs", found_docs), ("at", found_at))}}, schema=FIRSTS)
 
 
+def look_up(table: pa.Table, seeds: Seeds, firsts: pa.Table) -> Places:
+    """What the parts answered for the seeds of a chunk."""
+    docs, firsts = document_ids(table), firsts.sort_by("part")
+    found_docs, found_at = (np.concatenate([np.zeros(0, np.int64), *(unpack(x, np.int64) for x in firsts[name].to_pylist())])
+                            for name in ("docs", "at"))
+    first, number = first_in_chunk(seeds, docs)
+    here = found_docs == NONE
+    several = np.bincount(number, minlength=len(first)) > 1
+    return Places(np.where(here, docs[seeds.row[first]], found_docs)[number],
+                  np.where(here, seeds.at[first], found_at)[number], (~here | (found_at > 0) | several)[number])
+
+
 def merge_matches(at: np.ndarray, source_at: np.ndarray) -> np.ndarray:
     """Seed matches as (start, source start, words); overlapping ones at the same distance are merged."""
     order = np.lexsort((at, source_at - at))
@@ -116,48 +195,67 @@ def merge_matches(at: np.ndarray, source_at: np.ndarray) -> np.ndarray:
     return merged[np.lexsort((merged[:, 1], merged[:, 0]))]
 
 
-class BestSoFar:
-    """A Fenwick tree over places in the source: the best chain that ends before a place."""
+class BestNearby:
+    """A Fenwick tree over chains by their end in the source: the best one that ends in a range.
+
+    A chain can be taken out again, once the text has gone on too far for it.
+    """
 
     def __init__(self, size: int) -> None:
-        self.best = [(-np.inf, -1)] * (size + 1)
+        self.value = [NO_CHAIN] * (size + 1)
+        self.best = [NO_CHAIN] * (size + 1)
 
     def put(self, place: int, value: tuple[float, int]) -> None:
         place += 1
+        self.value[place] = value
         while place < len(self.best):
-            self.best[place] = max(self.best[place], value)
+            best, below = self.value[place], place - 1
+            while below > place - (place & -place):
+                best = max(best, self.best[below])
+                below -= below & -below
+            self.best[place] = best
             place += place & -place
 
-    def before(self, place: int) -> tuple[float, int]:
-        found = (-np.inf, -1)
-        while place > 0:
-            found = max(found, self.best[place])
-            place -= place & -place
+    def within(self, first: int, last: int) -> tuple[float, int]:
+        """The best of the places from ``first`` up to, but without, ``last``."""
+        found = NO_CHAIN
+        while last > first:
+            if last - (last & -last) >= first:
+                found = max(found, self.best[last])
+                last -= last & -last
+            else:
+                found = max(found, self.value[last])
+                last -= 1
         return found
 
 
 def chain(matches: np.ndarray) -> list[np.ndarray]:
     """Collinear chains of matches, best first, each match in one chain at most.
 
-    A match may follow those that end before it in both texts. It then adds its
-    words less the cost of the gap in either text; a chain starts anew where that
-    doesn't pay.
+    A match may follow those that end before it in both texts, by no more than
+    ``LONGEST_GAP`` words. It then adds its words less the cost of the gap in either
+    text; a chain starts anew where that doesn't pay.
     """
     start, source, length = matches.T
     ends, source_ends = start + length, source + length
-    places = np.unique(source_ends)
-    tree, waiting = BestSoFar(len(places)), 0
-    by_end = np.argsort(ends, kind="stable")
+    by_source, by_end = np.argsort(source_ends, kind="stable"), np.argsort(ends, kind="stable")
+    place = np.empty(len(matches), int)
+    place[by_source] = np.arange(len(matches))
+    low = np.searchsorted(source_ends[by_source], source - LONGEST_GAP)
+    high = np.searchsorted(source_ends[by_source], source, side="right")
+    tree, waiting, old = BestNearby(len(matches)), 0, 0
     score, previous = length.astype(float), np.full(len(matches), -1)
     for at in range(len(matches)):
         while ends[by_end[waiting]] <= start[at]:  # its own end comes later, so this stops
             done = by_end[waiting]
-            tree.put(int(np.searchsorted(places, source_ends[done])),
-                     (score[done] + GAP_COST * (ends[done] + source_ends[done]), int(done)))
+            tree.put(int(place[done]), (float(score[done] + GAP_COST * (ends[done] + source_ends[done])), int(done)))
             waiting += 1
-        value, before = tree.before(int(np.searchsorted(places, source[at], side="right")))
+        while ends[by_end[old]] < start[at] - LONGEST_GAP:
+            tree.put(int(place[by_end[old]]), NO_CHAIN)
+            old += 1
+        value, before = tree.within(int(low[at]), int(high[at]))
         gain = value - GAP_COST * (start[at] + source[at])
-        if gain > 0 and max(start[at] - ends[before], source[at] - source_ends[before]) <= LONGEST_GAP:
+        if gain > 0:
             score[at] += gain
             previous[at] = before
     chains, used = [], np.zeros(len(matches), dtype=bool)
@@ -173,23 +271,18 @@ def chain(matches: np.ndarray) -> list[np.ndarray]:
 
 
 def _chain_seeds(table: pa.Table, firsts: pa.Table) -> pa.Table:
-    codes, row, at, length, texts = find_seeds(table)
-    ids = table["doc_id"].to_numpy()
-    docs = ids[row]
-    firsts = firsts.sort_by("part")
-    found_docs, found_at = (np.concatenate([np.zeros(0, np.int64), *(unpack(x, np.int64) for x in firsts[name].to_pylist())])
-                            for name in ("docs", "at"))
-    # Seeds whose first document is in this chunk were answered with none.
-    order = np.lexsort((at, docs, codes))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = codes[order][1:] != codes[order][:-1]
-    number, own = np.cumsum(new) - 1, order[np.flatnonzero(new)]
-    source = np.where(found_docs == NONE, docs[own], found_docs)[number]
-    source_at = np.where(found_docs == NONE, at[own], found_at)[number]
-    later = source < docs[order]
-    row, at, source, source_at = row[order][later], at[order][later], source[later], source_at[later]
+    seeds, texts = find_seeds(table)
+    ids = document_ids(table)
+    short, long = (firsts.filter(pc.equal(firsts["long"], which)) for which in (False, True))
+    places = look_up(table, seeds, short)
+    if len(long):
+        more = find_long_seeds(seeds, places, texts)
+        places = Places(*map(np.concatenate, zip(places, look_up(table, more, long), strict=True)))
+        seeds = Seeds(*map(np.concatenate, zip(seeds, more, strict=True)))
+    later = places.docs < ids[seeds.row]
+    (_, row, at, length), source, source_at = seeds.take(later), places.docs[later], places.at[later]
     # A longer seed counts as the short ones that it is made of.
-    pieces = length[order][later] // SEED
+    pieces = length // SEED
     each = np.repeat(np.arange(len(pieces)), pieces)
     ahead = SEED * (np.arange(len(each)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     row, at, source, source_at = row[each], at[each] + ahead, source[each], source_at[each] + ahead
@@ -285,6 +378,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = deal(docs, chunks, "doc_id", "text").groupBy("chunk")
     seeds = texts.applyInArrow(lambda table: _send_seeds(table, parts), ddl(SENT))
     firsts = seeds.groupBy("part").applyInArrow(_trace_seeds, ddl(FIRSTS))
-    chains = texts.cogroup(firsts.groupBy("chunk")).applyInArrow(_chain_seeds, ddl(CHAINS))
+    longer = texts.cogroup(firsts.groupBy("chunk")).applyInArrow(
+        lambda table, found: _send_long_seeds(table, found, parts), ddl(SENT))
+    more = longer.groupBy("part").applyInArrow(_trace_seeds, ddl(FIRSTS))
+    answers = firsts.withColumn("long", F.lit(False)).union(more.withColumn("long", F.lit(True)))
+    chains = texts.cogroup(answers.groupBy("chunk")).applyInArrow(_chain_seeds, ddl(CHAINS))
     to_source = chains.withColumn("chunk", chunk_of("source_id", chunks))
     return texts.cogroup(to_source.groupBy("chunk")).applyInArrow(_align, ddl(RESULT))

@@ -17,20 +17,28 @@ def best_by_hand(matches):
     scores = []
     for start, source, length in matches:
         gains = [score - GAP_COST * (start - a - n + source - b - n) for score, (a, b, n) in zip(scores, matches, strict=False)
-                 if a + n <= start and b + n <= source]
+                 if 0 <= start - a - n <= LONGEST_GAP and 0 <= source - b - n <= LONGEST_GAP]
         scores.append(length + max([0, *gains]))
     return max(scores)
 
 
-def test_chains_are_the_best_there_are(monkeypatch):
-    monkeypatch.setattr(passages, "LONGEST_GAP", 10**9)
-    rng = random.Random(1)
+@pytest.mark.parametrize("reach", [100, 200, 600])
+def test_chains_are_the_best_there_are(reach):
+    rng = random.Random(reach)
     for _ in range(100):
-        matches = np.array(sorted({(rng.randrange(200), rng.randrange(200), rng.choice([5, 9])) for _ in range(30)}))
+        matches = np.array(sorted({(rng.randrange(reach), rng.randrange(reach), rng.choice([5, 9, 40])) for _ in range(30)}))
         links = chain(matches)[0]
-        gaps = (links[1:, :2] - links[:-1, :2] - links[:-1, 2:]).sum()
-        assert links[:, 2].sum() - GAP_COST * gaps == pytest.approx(best_by_hand(matches.tolist()))
-    assert LONGEST_GAP > 0
+        gaps = links[1:, :2] - links[:-1, :2] - links[:-1, 2:]
+        assert gaps.min(initial=0) >= 0 and gaps.max(initial=0) <= LONGEST_GAP
+        assert links[:, 2].sum() - GAP_COST * gaps.sum() == pytest.approx(best_by_hand(matches.tolist()))
+
+
+def test_a_long_repeat_before_doesnt_hide_a_shorter_edited_one(make_docs):
+    source = prose(31, 600).split()
+    edited = [*source[400:428], "edit1", *source[429:459]]
+    rows = [(1, " ".join(source)), (2, " ".join([*source[:200], *prose(32, 100).split(), *edited, *prose(33, 50).split()]))]
+    found = sorted((r.first_word, r.last_word) for r in find_repeats(make_docs(rows)).collect())
+    assert found == [(0, 199), (300, 358)]
 
 
 def test_alignment_fills_gaps_and_ends():
@@ -76,3 +84,32 @@ def test_a_passage_made_of_older_pieces_meets_its_source(make_docs):
 def test_tiny_tables(make_docs):
     assert find_repeats(make_docs([])).count() == 0
     assert find_repeats(make_docs([(None, prose(1, 90)), (1, prose(1, 90)), (1, prose(1, 90))])).count() == 0
+
+
+def test_nearly_all_edited_repeats_are_found(make_docs):
+    """Against a comparison of all pairs of documents, word by word along every diagonal."""
+    rng, rows = random.Random(12), []
+    shared = [prose(700 + number, 60).split() for number in range(12)]
+    for doc_id in range(120):
+        words = prose(doc_id + 3000, 30).split()
+        for passage in rng.sample(shared, rng.choice([0, 1, 2])):
+            copy = [f"new{rng.randrange(999)}" if rng.random() < 0.1 else word for word in passage]
+            words += copy + prose(doc_id + 4000 + len(words), 30).split()
+        rows.append((doc_id, " ".join(words)))
+    texts = {doc_id: np.array(text.split()) for doc_id, text in rows}
+    expected = set()
+    for doc_id, text in texts.items():
+        for other in range(doc_id):
+            for shift in range(50 - len(text), len(texts[other]) - 49):
+                low, high = max(0, -shift), min(len(text), len(texts[other]) - shift)
+                equal = np.append(0, np.cumsum(text[low:high] == texts[other][low + shift:high + shift]))
+                for at in np.flatnonzero(equal[50:] - equal[:-50] >= 45):
+                    expected.add((doc_id, (low + int(at) + 25) // 90))
+    found = {(r.doc_id, middle // 90) for r in find_repeats(make_docs(rows)).collect() for middle in range(r.first_word + 20, r.last_word - 19)}
+    assert len(expected) > 50 and len(expected & found) >= 0.95 * len(expected)
+
+
+def test_a_very_long_text_repeats_another(make_docs):
+    long = prose(5, 60_000)
+    found = find_repeats(make_docs([(1, long), (2, f"{prose(6, 40)} {long}"), (3, None), (4, "")])).collect()
+    assert [(r.doc_id, r.source_id, r.first_word, r.last_word) for r in found] == [(2, 1, 40, 60_039)]
