@@ -44,14 +44,30 @@ def raw_schema(names: list[str]) -> ArrayType:
     return ArrayType(StructType([StructField(n, StringType()) for n in names]))
 
 
+def _strict_object(value: Column) -> Column:
+    """Whether a text is one strict JSON value, but for a bare NaN in a numeric trip field.
+
+    The text is parsed again between two fields of an object, of which the last is only
+    reached if the text ends where its value does.
+    """
+    doubles = "|".join(name for name, kind in TRIP_FIELD_KINDS if kind == "double")
+    plain = F.regexp_replace(value, rf'("(?:{doubles})"\s*:\s*)NaN\b', "$1null")
+    found = F.from_json(F.concat(F.lit('{"value": '), plain, F.lit(', "end": 1}')), "value string, end int",
+                        {**JSON_OPTIONS, "allowNonNumericNumbers": "false"})
+    return F.coalesce(found["end"] == 1, F.lit(False))
+
+
 def single_object(value: Column, names: list[str]) -> Column:
     """The fields of a text that is one JSON object, as raw text; null for any other text.
 
-    The closing brace is looked for because the reader stops after the array.
+    The closing brace is looked for because the reader stops after the array. The few
+    texts that may close the array themselves, or hold a number that JSON doesn't
+    know in any field, are parsed a second time.
     """
     parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), raw_schema(names), JSON_OPTIONS)
     alone = F.flatten(F.filter(F.array(parsed), lambda found: F.size(found) == 1))  # names the parse, so it runs once
-    return F.when(value.rlike(r"\}\s*\z"), F.get(alone, F.lit(0)))
+    doubtful = value.rlike(r"\}\s*\]") | value.contains("NaN") | value.contains("INF") | value.contains("Infinity")
+    return F.when(value.rlike(r"\}\s*\z") & (~doubtful | _strict_object(value)), F.get(alone, F.lit(0)))
 
 
 def _token(value: Column, name: str, pattern: str) -> Column:

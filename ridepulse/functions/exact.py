@@ -17,11 +17,12 @@ Two paths keep this cheap:
 * **Decimal path.** Any other finite value below 1e20 is cast to decimal(38, 18),
   which Spark does through its shortest string, and summed as four longs of nine
   or more digits each. Groups holding such values finish in whole-number decimal
-  arithmetic. Digits beyond the 18th place are dropped; they can only matter for
-  a result that lies within 1e-12 of a rounding tie, and such a result fails
-  with an error, as does a value of 1e20 or more. No value is ever replaced.
+  arithmetic. Of digits beyond the 18th place the sign of their sum is kept, which
+  settles rounding ties.
+* **Beyond decimals.** Values of 1e20 or more, whose doubles lie thousands apart, are
+  added up as doubles, and so is the total of a group from 1e19. No value stops a job.
 
-Every aggregation buffer slot is a long (or int), so the hash aggregate keeps
+Every aggregation buffer slot is a number of fixed width, so the hash aggregate keeps
 its fixed-width fast path; the rounding work is done once per group.
 """
 
@@ -37,8 +38,9 @@ DECIMAL = DecimalType(38, 18)
 UNITS = 10_000          # fast-path units per 1.0
 FAST_LIMIT = 1e9        # |x| below this has a double spacing finer than 1 / UNITS
 DECIMAL_LIMIT = 1e20    # decimal-path values must keep 18 decimal places
+TOTAL_LIMIT = 1e19      # totals below this can be rounded in decimal arithmetic
 _INF = float("inf")
-_NAN, _POS, _NEG, _CUT = 4, 1, 2, 8     # bits of the per-measure flags aggregate
+_NAN, _POS, _NEG = 4, 1, 2     # bits of the per-measure flags aggregate
 
 
 def _units(c: Column) -> Column:
@@ -66,31 +68,34 @@ def _limbs(dec: Column) -> dict[str, Column]:
 def exact_aggs(c: Column, name: str, how: str) -> list[Column]:
     """Partial aggregate columns for an exact ``sum`` or ``avg`` of double column ``c``.
 
-    Per measure: fast units, decimal-path limbs, flags, and for a mean the
-    count; pass them to :func:`exact_finish`.
+    Per measure: fast units, decimal-path limbs and what they leave out, values
+    beyond decimals, flags, and for a mean the count; pass them to :func:`exact_finish`.
     """
     finite = ~F.isnan(c) & (F.abs(c) < F.lit(_INF))
     fast = _fast(c)
-    too_large = F.raise_error(F.concat(F.lit(f"{name}: too large to be summed exactly: "), c.cast("string")))
-    dec = (F.when(~finite | fast, F.lit(None).cast(DECIMAL))
-           .when(F.abs(c) >= F.lit(DECIMAL_LIMIT), too_large.cast(DECIMAL)).otherwise(c.cast(DECIMAL)))
+    huge = finite & (F.abs(c) >= F.lit(DECIMAL_LIMIT))
+    dec = F.when(finite & ~fast & ~huge, c.cast(DECIMAL))
     flags = (F.when(F.isnan(c), F.lit(_NAN)).when(c == _INF, F.lit(_POS)).when(c == -_INF, F.lit(_NEG))
-             .when(~fast & (dec.cast("double") != c), F.lit(_CUT)).otherwise(F.lit(0)))
+             .otherwise(F.lit(0)))
     aggs = [F.sum(F.when(fast, _units(c).cast("long"))).alias(f"{name}__units"),
             *[F.sum(limb).alias(f"{name}__{part}") for part, limb in _limbs(dec).items()],
+            F.sum(c - dec.cast("double")).alias(f"{name}__rest"),
+            F.sum(F.when(huge, c)).alias(f"{name}__huge"),
             F.bit_or(flags).alias(f"{name}__flags")]
     if how == "avg":
         aggs.append(F.count(F.when(finite, F.lit(1))).alias(f"{name}__n"))
     return aggs
 
 
-def _rounded_sql(total: str, count: str, places: int) -> str:
+def _rounded_sql(total: str, rest: str, count: str, places: int) -> str:
     """``total`` (in 1e-18 units) over ``count``, rounded half away from zero, as a double.
 
     Whole numbers throughout: (2|t| + step) div (2 step), with step the units of one result step.
+    The sign of ``rest``, which is less than a unit, decides between both sides of a tie.
     """
     step = f"({10 ** (18 - places)}BD * {count})"
-    doubled = f"(2BD * abs({total}) + {step})"
+    tie = f"CASE WHEN {rest} * sign({total}) < 0 THEN 1BD ELSE 0BD END"
+    doubled = f"(2BD * abs({total}) + {step} - {tie})"
     steps = f"(({doubled} - {doubled} % (2BD * {step})) / (2BD * {step}))"
     sign = f"CASE WHEN {total} < 0 THEN -1BD ELSE 1BD END"  # sign() would return a double
     result = f"CAST({sign} * {steps} AS DECIMAL(35,0)) * {Decimal(1).scaleb(-places)}BD"
@@ -103,11 +108,12 @@ def exact_finish(name: str, how: str = "sum", places: int = 2) -> Column:
     Null when no input was non-null; NaN when any input was NaN (or both
     infinities occur); an infinity when one occurs; otherwise the exact
     result rounded half away from zero to ``places``: in integer arithmetic
-    when every value took the fast path, else in decimal.
+    when every value took the fast path, else in decimal. Results too large for
+    that are doubles, where decimal places have no meaning.
     """
     units, high, flags = (F.col(f"{name}__{s}") for s in ("units", "high", "flags"))
     bit = {k: (flags.bitwiseAND(F.lit(v)) != 0)
-           for k, v in (("nan", _NAN), ("pos", _POS), ("neg", _NEG), ("cut", _CUT))}
+           for k, v in (("nan", _NAN), ("pos", _POS), ("neg", _NEG))}
     step = UNITS // 10 ** places                     # fast-path units per result step
     count = f"{name}__n" if how == "avg" else "1"
     # |units| / (step * count), rounded half up, in long arithmetic
@@ -120,15 +126,16 @@ def exact_finish(name: str, how: str = "sum", places: int = 2) -> Column:
     total = (f"((({whole('high')} * {10**9}BD + {whole('low')}) * {10**9}BD + {whole('milli')}) * {10**9}BD"
              f" + {whole('nano')} + {whole('units')} * {10**18 // UNITS}BD)")
     count = f"CAST({count} AS DECIMAL(19,0))"
-    slow = F.expr(_rounded_sql(total, count, places))
-    below, above = (F.expr(_rounded_sql(f"({total} {sign} {10**6}BD)", count, places)) for sign in "-+")
-    unclear = F.raise_error(F.lit(f"{name}: too close to a rounding tie for its inputs' decimal places"))
-    overflow = F.raise_error(F.lit(f"{name}: the sum is too large to be exact"))
+    slow = F.expr(_rounded_sql(total, f"coalesce({name}__rest, 0D)", count, places))
+    parts = {"huge": 1, "high": 1e9, "low": 1, "milli": 1e-9, "nano": 1e-18, "units": 1 / UNITS}
+    rough = sum((F.coalesce(F.col(f"{name}__{part}").cast("double"), F.lit(0.0)) * F.lit(float(size)) for part, size in parts.items()),
+                F.lit(0.0))
+    large = F.col(f"{name}__huge").isNotNull() | (F.abs(rough) >= F.lit(TOTAL_LIMIT))
     return (F.when(bit["nan"] | (bit["pos"] & bit["neg"]), F.lit(float("nan")))
             .when(bit["pos"], F.lit(_INF))
             .when(bit["neg"], F.lit(-_INF))
+            .when(large, rough / F.expr(f"CAST({count} AS DOUBLE)"))
             .when(units.isNull() & high.isNull(), F.lit(None).cast("double"))
             .when(high.isNull(), fast)
-            .when(bit["cut"] & (below != above), unclear.cast("double"))
-            .otherwise(F.coalesce(slow, overflow.cast("double")))
+            .otherwise(slow)
             .alias(name))

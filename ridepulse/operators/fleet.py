@@ -1,4 +1,4 @@
-"""Where drivers and vehicles are: busy stretches per driver, vehicle flow per zone."""
+"""Who is where and when: drivers' busy stretches, vehicle flow per zone, passengers on two trips at once."""
 
 from __future__ import annotations
 
@@ -59,3 +59,31 @@ def zone_flow(trips: DataFrame, width: str = WINDOW) -> DataFrame:
     return flow.select("location_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "departures", "arrivals").withColumn(
         "balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+def trip_conflicts(trips: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Trips whose passenger was on another trip at the same time: ``passenger_id, trip_id, start_time, end_time, other_trips``.
+
+    Rows of one passenger and trip are one trip, from their earliest start to their
+    latest end. Rows without one of these four values, or that don't end after they
+    start, are left out. A trip overlaps all that start before it ends, less those
+    that end before it starts, so two running counts tell how many, and no pairs are made.
+    The counts run within passenger and hour, and only one row per hour reaches the
+    passenger's own running sum; an account with very many trips is thus spread over tasks.
+    """
+    trips = (trips.where("trip_id IS NOT NULL AND passenger_id IS NOT NULL AND end_time > start_time")
+             .groupBy("passenger_id", "trip_id").agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")))
+    # At equal times ends come first: a trip may start when another one ends.
+    moments = trips.select("*", F.expr("inline(array(struct(end_time AS time, false AS starts), struct(start_time AS time, true AS starts)))"))
+    moments = moments.withColumn("_bucket", F.window("time", bucket)["start"])
+    counts = moments.groupBy("passenger_id", "_bucket").agg(
+        F.count_if("starts").alias("_starts"), F.count_if(~F.col("starts")).alias("_ends"))
+    earlier = Window.partitionBy("passenger_id").orderBy("_bucket").rowsBetween(*_SO_FAR)
+    before = counts.select("passenger_id", "_bucket", *[
+        F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in ("_starts", "_ends")])
+    so_far = Window.partitionBy("passenger_id", "_bucket").orderBy("time", "starts").rowsBetween(Window.unboundedPreceding, 0)
+    passed = (moments.withColumn("_started", F.count_if("starts").over(so_far))
+              .withColumn("_ended", F.count_if(~F.col("starts")).over(so_far)).join(before, ["passenger_id", "_bucket"]))
+    others = F.sum(F.expr("if(starts, -_ended - _ends, _started + _starts)")) - 1
+    return (passed.groupBy("passenger_id", "trip_id", "start_time", "end_time").agg(others.alias("other_trips"))
+            .where("other_trips > 0"))

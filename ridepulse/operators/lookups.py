@@ -11,9 +11,9 @@ re-aggregation, repeats kept, order open. No row is the not-found outcome.
 
 The batch form joins the request log to the stored rows by one text key per
 request. A key's result has (its requests) x (its stored rows) rows, and that
-product alone decides over how many salts the key is spread: one for every
-``ROWS_PER_SALT`` result rows. Its requests are dealt to the salts by request id
-and its stored rows, at most a few thousand windows, are copied to each.
+product decides into how many cells the key is cut, one for every
+``ROWS_PER_CELL`` result rows. Cells form a grid: requests are dealt to its columns
+and stored rows to its lines, in such numbers that few of either have to be copied.
 Location requests with a missing origin or destination match on key variants:
 each stored row is offered under its (origin, destination), (origin, any),
 (any, destination) and (any, any) keys, so every request kind is an equi-join.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.timetext import bound_literal, parse_bound, parse_bound_text
 from ridepulse.sources.metric_store import DRIVER, LOCATION, PASSENGER, MetricsNotFound
 
-ROWS_PER_SALT = 100_000   # result rows of a key that one join task may produce
+ROWS_PER_CELL = 100_000   # result rows of a key that one join task may produce
 
 BATCH_COLUMNS = ["request_id", "route", "entity_id", "start_location_id", "end_location_id",
                  "window_start", "window_end", "trip_count", "avg_value", "total_distance",
@@ -108,41 +108,53 @@ def _keyed_rows(driver_rows: DataFrame, passenger_rows: DataFrame, location_rows
             .unionByName(pairs))
 
 
-def key_salts(requests: DataFrame, rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Salts per (route, key) asked for and stored: one for every ``rows_per_salt`` rows of the key's result."""
+def key_cells(requests: DataFrame, rows: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """Per (route, key) asked for and stored, the columns (``across``) and lines (``down``) of its grid of cells.
+
+    A stored row is copied to every column and a request to every line, so a side
+    has at most as many as it has rows, and the larger side the more.
+    """
     asked = requests.groupBy("route", "key").agg(F.count("*").alias("n_requests"))
     stored = rows.groupBy("route", "key").agg(F.count("*").alias("n_rows"))
-    return asked.join(stored, ["route", "key"]).select(
-        "route", "key", F.expr(f"int(n_requests * n_rows div {rows_per_salt}) + 1").alias("salts"))
+    cells = F.expr(f"ceil(n_requests * n_rows / {rows_per_cell})")
+    across = F.expr("int(least(n_requests, greatest(1, round(sqrt(cells * n_requests / n_rows)))))")
+    return (asked.join(stored, ["route", "key"]).withColumn("cells", cells).withColumn("across", across)
+            .select("route", "key", "across", F.expr("int(least(n_rows, ceil(cells / across)))").alias("down")))
 
 
-def _matches(requests: DataFrame, rows: DataFrame, id_column: str, rows_per_salt: int) -> DataFrame:
+def _matches(requests: DataFrame, rows: DataFrame, id_column: str, rows_per_cell: int) -> DataFrame:
     """Every (request, stored row inside its bounds) pair."""
-    salts = key_salts(requests, rows, rows_per_salt)
-    asked = (requests.join(salts, ["route", "key"])
-             .withColumn("salt", F.pmod(F.xxhash64(id_column), F.col("salts")).cast("int")).drop("salts"))
-    stored = (rows.join(salts, ["route", "key"])
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts"))
+    def dealt(columns: list[str], parts: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.col(parts)).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    cells = key_cells(requests, rows, rows_per_cell)
+    asked = (requests.join(cells, ["route", "key"])
+             .withColumn("column", dealt([id_column], "across")).withColumn("line", every("down")).drop("across", "down"))
+    stored = (rows.join(cells, ["route", "key"])
+              .withColumn("line", dealt(rows.columns, "down")).withColumn("column", every("across")).drop("across", "down"))
     inside = ((F.col("lo").isNull() | (F.col("window_start") >= F.col("lo")))
               & (F.col("hi").isNull() | (F.col("window_end") <= F.col("hi"))))
-    return asked.join(stored, ["route", "key", "salt"]).where(inside)
+    return asked.join(stored, ["route", "key", "column", "line"]).where(inside)
 
 
 def lookup_batch(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                 location_rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                 location_rows: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """One row per (request, stored row it returns); invalid and not-found requests give none."""
     asked = _keyed_requests(requests).where("valid")
     rows = _keyed_rows(driver_rows, passenger_rows, location_rows)
-    return _matches(asked, rows, "request_id", rows_per_salt).select(*BATCH_COLUMNS)
+    return _matches(asked, rows, "request_id", rows_per_cell).select(*BATCH_COLUMNS)
 
 
 def lookup_outcomes(requests: DataFrame, driver_rows: DataFrame, passenger_rows: DataFrame,
-                    location_rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                    location_rows: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Per request: ``ok`` with its row count, ``not_found``, or ``invalid`` (an unreadable bound)."""
     asked = _keyed_requests(requests).withColumn("question", F.xxhash64("route", "key", "lo", "hi"))
     question = ["question", "route", "key", "lo", "hi"]
     rows = _keyed_rows(driver_rows, passenger_rows, location_rows).select("route", "key", "window_start", "window_end")
-    counts = (_matches(asked.where("valid").select(*question).distinct(), rows, "question", rows_per_salt)
+    counts = (_matches(asked.where("valid").select(*question).distinct(), rows, "question", rows_per_cell)
               .groupBy(*[F.col(c).alias(f"same_{c}") for c in question]).agg(F.count("*").alias("n")))
     # Bounds may be null; the other columns of an answered request are not.
     same = [F.col(c).eqNullSafe(F.col(f"same_{c}")) if c in ("lo", "hi") else F.col(c) == F.col(f"same_{c}")

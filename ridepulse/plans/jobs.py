@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ridepulse.functions.decode import (classified_rows, decode_trip_messages,
                                         segment_records as strict_segment_records)
-from ridepulse.operators import fleet, lateness, lookups, metrics, quality, repair, replay, segments
+from ridepulse.operators import fleet, lateness, lookups, metrics, quality, repair, replay, rollup, segments
 from ridepulse.schemas import DECODED_TRIP
 from ridepulse.session import discard, new_work_dir, state_partitions, written
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
@@ -116,6 +116,16 @@ def zone_flow_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.zone_flow(read_trip_history(spark, tables_dir))
 
 
+def passenger_trip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose passenger was on another trip at the same time, with the number of those."""
+    return fleet.trip_conflicts(read_trip_history(spark, tables_dir))
+
+
+def zone_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, typical and high fares per zone for 5 minutes, hours and days, from summaries kept per 5 minutes."""
+    return rollup.fare_quantiles(written(rollup.summarize_fares(read_trip_history(spark, tables_dir)), "fare-summaries"))
+
+
 # ---------------------------------------------------------------- topic reprocessing
 
 
@@ -238,6 +248,13 @@ def metric_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def metric_store_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored metrics per hour and day, written in a folder per family and period."""
+    rows, path = rollup.roll_up_metrics(distinct_lines(read_metric_objects(spark, tables_dir))), new_work_dir(spark, "metric-rollup")
+    rows.write.partitionBy("family", "period").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # Representative single lookups: the partner fleet's driver id, the corporate
 # passenger account, and trips leaving the busiest zone.
 SAMPLE_DRIVER = "D9000017"

@@ -115,6 +115,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """Names of a folder's entries, from one listing; none if the folder isn't there."""
+    files, target = _file_system(spark, folder)
+    if not files.exists(target):
+        return set()
+    return {status.getPath().getName() for status in files.listStatus(target)}
+
+
+def move_folders(spark: SparkSession, source: str, target: str, names: dict[str, str]) -> None:
+    """Move folders of Parquet files from ``source`` to ``target``, under new names and in the order given.
+
+    Both are listed once, then each folder takes one rename. What has been moved
+    before is passed over. A folder found in both places was stopped half way, in a store
+    without atomic renames, and is written anew.
+    """
+    waiting, there = names_in(spark, source), names_in(spark, target)
+    files, folder = _file_system(spark, target)
+    files.mkdirs(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for old, new in names.items():
+        if old in waiting and new in there:
+            move_once(spark, f"{source}/{old}", f"{target}/{new}")
+        elif old in waiting and not files.rename(path(f"{source}/{old}"), path(f"{target}/{new}")):
+            raise OSError(f"could not move {source}/{old} to {target}/{new}")
+
+
 def write_once(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a frame as Parquet unless ``path`` holds a finished write of it.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators.metrics import WATERMARK_DELAY, family
 from ridepulse.operators.replay import SLICE_MICROS, with_slice
 from ridepulse.schemas import TRIP_COLUMNS
-from ridepulse.session import exists, move_once, write_once
+from ridepulse.session import exists, move_folders, move_once, write_once
 from ridepulse.streaming.metric_streams import metric_stream
 from ridepulse.streaming.sinks import UNTIL_CAUGHT_UP, await_all, start_json_sink
 
@@ -84,8 +84,7 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, topic_dir: str,
     """
     staged_dir = f"{work_dir}/publish-staged"
     slices = _stage_messages(spark, messages, staged_dir, 1)
-    for index in range(slices):
-        move_once(spark, f"{staged_dir}/send_group={index}", f"{topic_dir}/slice-{index:08d}")
+    move_folders(spark, staged_dir, topic_dir, {f"send_group={index}": f"slice-{index:08d}" for index in range(slices)})
     return slices
 
 

@@ -161,3 +161,13 @@ def test_exponents_only_as_number_tokens(spark):
     number = decode_trip_messages(frame(spark, [with_field("price", "1e-5")])).collect()
     assert number[0]["price"] == 1e-5
     assert reasons(spark, [with_field("price", '"1e-5"')]) == ["bad_price"]
+
+
+def test_only_one_strict_object_is_accepted(spark):
+    inside = with_field("vehicle_type", '"a }], [{ NaN b"')
+    nested = GOOD[:-1] + ', "route": [{"zone": 17}, {"zone": 4}], "note": "NaN"}'
+    bare, unread = with_field("price", "NaN"), GOOD[:-1] + ', "bonus": NaN}'
+    assert reasons(spark, [GOOD, inside, nested, bare]) == [None] * 4
+    broken = [f"{GOOD}],[{GOOD}", f"{GOOD}] }}", f'{GOOD}, "end": 1, "more": {GOOD}', unread,
+              unread.replace("NaN", "-Infinity"), bare[:-1] + ', "bonus": NaN}', f"{bare}],[{GOOD}"]
+    assert reasons(spark, broken) == ["not_object"] * len(broken)

@@ -1,4 +1,4 @@
-"""Sums and means equal decimal arithmetic on any input size; what can't be held is an error."""
+"""Sums and means equal decimal arithmetic on any input size; no value is an error."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridepulse.functions.exact import exact_aggs, exact_finish
@@ -38,7 +37,17 @@ def test_large_tiny_and_mixed_values_are_exact(spark):
     assert aggregate(spark, groups)[1][0] == 1e19 and aggregate(spark, groups)[2][0] == 0.0
 
 
-@pytest.mark.parametrize("values", [[1e20], [0.005, 1e-30], [9e19] * 5])
-def test_values_that_cannot_be_held_raise(spark, values):
-    with pytest.raises(PySparkException, match="too large|too close|NUMERIC_VALUE_OUT_OF_RANGE"):
-        aggregate(spark, {0: values})
+def test_values_beyond_decimals_are_added_as_doubles(spark):
+    groups = {0: [1e20], 1: [9e19] * 5, 2: [1e300, 2.5, -3e299], 3: [-1e20, 1e20, 7.25], 4: [1e20, 0.1 + 0.2],
+              5: [1.7e308, 1.7e308], 6: [float("inf"), 1e25], 7: [float("nan"), 1e25]}
+    found = aggregate(spark, groups)
+    for group in range(5):
+        values = [Decimal(value) for value in groups[group]]
+        assert found[group] == pytest.approx((float(sum(values)), float(sum(values) / len(values))), rel=1e-15)
+    assert found[5][0] == found[6][0] == float("inf") and found[7][0] != found[7][0]
+
+
+def test_digits_beyond_the_eighteenth_place_settle_ties(spark):
+    groups = {0: [0.005, 1e-30], 1: [0.005, -1e-30], 2: [-0.005, 1e-30], 3: [-0.005, -1e-30], 4: [0.015, -1e-25, 1e-26]}
+    assert {group: total for group, (total, _) in aggregate(spark, groups).items()} == {
+        0: 0.01, 1: 0.0, 2: 0.0, 3: -0.01, 4: 0.01}

@@ -70,8 +70,8 @@ def test_not_found(stored):
         lookups.require_found(lookups.driver_lookup(stored["driver"], "D9999"))
 
 
-@pytest.mark.parametrize("rows_per_salt", [1, 3, 1_000_000])
-def test_batch_and_outcomes(spark, stored, rows_per_salt):
+@pytest.mark.parametrize("rows_per_cell", [1, 3, 1_000_000])
+def test_batch_and_outcomes(spark, stored, rows_per_cell):
     requests = spark.createDataFrame([
         (1, dt.datetime(2024, 1, 2), "driver", "D0004", None, None, None, None),
         (2, dt.datetime(2024, 1, 2), "driver", "D0004", None, None, "2024-01-01 00:01:00", None),
@@ -82,13 +82,23 @@ def test_batch_and_outcomes(spark, stored, rows_per_salt):
     ], "request_id long, requested_at timestamp, route string, entity_id string, "
        "start_location_id int, end_location_id int, start_param string, end_param string")
     batch = lookups.lookup_batch(requests, stored["driver"], stored["passenger"], stored["location"],
-                                 rows_per_salt=rows_per_salt)
+                                 rows_per_cell=rows_per_cell)
     counts = {}
     for r in batch.collect():
         counts[r["request_id"]] = counts.get(r["request_id"], 0) + 1
     assert counts == {1: 2, 2: 1, 3: 2, 4: 4, 6: 1}
     outcomes = {r["request_id"]: (r["status"], r["matched_rows"])
                 for r in lookups.lookup_outcomes(requests, stored["driver"], stored["passenger"],
-                                                 stored["location"], rows_per_salt=rows_per_salt).collect()}
+                                                 stored["location"], rows_per_cell=rows_per_cell).collect()}
     assert outcomes == {1: ("ok", 2), 2: ("ok", 1), 3: ("ok", 2), 4: ("ok", 4),
                         5: ("invalid", 0), 6: ("ok", 1)}
+
+
+@pytest.mark.parametrize("n_requests, n_rows", [(1000, 1_000_000), (200_000, 500), (1, 3_000_000), (3, 4)])
+def test_a_busy_key_is_split_with_few_copies(spark, n_requests, n_rows):
+    requests, rows = (spark.range(n).selectExpr("'driver' AS route", "'D1' AS key") for n in (n_requests, n_rows))
+    cells = lookups.key_cells(requests, rows).first()
+    assert n_requests * n_rows / (cells.across * cells.down) <= 2 * lookups.ROWS_PER_CELL
+    assert cells.across <= n_requests and cells.down <= n_rows
+    copies = n_requests * cells.down + n_rows * cells.across
+    assert copies <= 4 * max(n_requests + n_rows, (n_requests * n_rows) / lookups.ROWS_PER_CELL ** 0.5)
