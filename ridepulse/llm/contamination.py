@@ -1,7 +1,8 @@
 """Benchmark items that leaked into training texts, edited copies included.
 
-An item's three-word sequences are its seeds, however often they occur: what is
-left of an item that was copied often is frequent, too. Where a text holds two of
+An item's three-word sequences are its seeds if few other items hold them, as they do
+an opening that many questions share. How many documents hold a seed doesn't matter:
+what is left of an item that was copied often is frequent, too. Where a text holds two of
 an item's seeds about as far apart as the item does, the passage around them is
 aligned with the item word by word (Smith-Waterman), and the alignment's score
 decides. Passages that hold too few of the item's words to reach the least score,
@@ -13,7 +14,7 @@ documents, so that what every task holds doesn't depend on the benchmark's size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -25,8 +26,10 @@ from pyspark.sql import types as T
 from ridepulse.llm.blocks import PUNCTUATION, blocks, mix, text_bytes, words
 
 SEED = 3
-#: Items searched for at a time.
-BLOCK_ITEMS = 20_000
+#: Items that may hold a seed. An item without two such seeds keeps the two that the fewest others hold.
+RARE = 10
+#: Items searched for at a time, and bytes of their texts.
+BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32 << 20
 #: Words by which two seeds may be nearer or farther apart in a text than in the item.
 SLACK = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -49,6 +52,16 @@ def seeds(tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[at], at
 
 
+def rarest(codes: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Rows of the seeds that at most ``RARE`` items hold, and of each item's two rarest ones."""
+    held = np.unique(np.column_stack([codes, item.astype(np.uint64)]), axis=0)[:, 0]
+    held, counts = np.unique(held, return_counts=True)
+    n_items = counts[np.searchsorted(held, codes)]
+    order = np.lexsort((n_items, item))
+    place = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    return np.sort(order[(n_items[order] <= RARE) | (place < 2)])
+
+
 class SeedIndex:
     """The seeds of a block of items, ascending, with the items and positions they come from."""
 
@@ -57,9 +70,10 @@ class SeedIndex:
         self.ids = ids
         self.tokens, self.firsts = words(data, offsets, PUNCTUATION)
         codes, at = seeds(self.tokens, self.firsts)
-        order = np.argsort(codes, kind="stable")
-        self.codes, self.at = codes[order], at[order]
-        self.item = np.searchsorted(self.firsts, self.at, side="right") - 1
+        item = np.searchsorted(self.firsts, at, side="right") - 1
+        rare = rarest(codes, item)
+        order = rare[np.argsort(codes[rare], kind="stable")]
+        self.codes, self.at, self.item = codes[order], at[order], item[order]
 
     def search(self, codes: np.ndarray) -> np.ndarray:
         """Rows of ``codes`` that are seeds."""
@@ -93,7 +107,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _find_leaks(batches: Iterator[pa.RecordBatch], index: SeedIndex) -> Iterator[pa.RecordBatch]:
+def _find_leaks(batches: Iterator[pa.RecordBatch], index: SeedIndex, align: Callable = align) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         leaks = {}
         for start, tokens, firsts, codes, at in text_seeds(batch, index):
@@ -108,10 +122,12 @@ def _find_leaks(batches: Iterator[pa.RecordBatch], index: SeedIndex) -> Iterator
             new = np.ones(len(order), dtype=bool)
             new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] > shift[:-1] + SLACK)
             bounds = np.append(np.flatnonzero(new), len(order))
-            for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            # One seed alone is enough for the shortest items only.
+            several = np.maximum.reduceat(position, bounds[:-1]) > np.minimum.reduceat(position, bounds[:-1]) if len(order) else new
+            first_item = item[bounds[:-1]]
+            several |= index.firsts[first_item + 1] - index.firsts[first_item] <= SEED + 1
+            for low, high in zip(bounds[:-1][several], bounds[1:][several], strict=True):
                 own = index.tokens[index.firsts[item[low]]:index.firsts[item[low] + 1]]
-                if len(own) > SEED + 1 and len(np.unique(position[low:high])) < 2:
-                    continue
                 first = max(firsts[text[low]], shift[low] - SLACK)
                 last = min(firsts[text[low] + 1], shift[high - 1] + len(own) + SLACK)
                 if np.isin(own, tokens[first:last]).sum() < LEAST_SCORE * len(own):
@@ -142,14 +158,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS
     """
     docs = docs.select("doc_id", "text")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").distinct()
-    n_blocks = items.count() // block_items + 1
+    # Equal texts of several items are searched for once.
+    ids = items.select("item_id", F.xxhash64("text").alias("text_code"))
+    texts = items.select(F.xxhash64("text").alias("text_code"), "text").distinct()
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_blocks = max(count // block_items, (size or 0) // BLOCK_BYTES) + 1
     result = T.StructType([docs.schema["doc_id"], T.StructField("item_id", T.LongType()),
                            T.StructField("score", T.DoubleType()), T.StructField("first_word", T.LongType()),
                            T.StructField("last_word", T.LongType())])
     found = []
     for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).collect()
-        index = SeedIndex([row.item_id for row in block], [row.text for row in block])
+        block = texts.where(F.pmod("text_code", F.lit(n_blocks)) == number).collect()
+        index = SeedIndex([row.text_code for row in block], [row.text for row in block])
         if len(index.codes):
             found.append(docs.mapInArrow(partial(_find_leaks, index=index), result))
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], result)
+    if not found:
+        return docs.sparkSession.createDataFrame([], result)
+    leaks = reduce(DataFrame.union, found).withColumnRenamed("item_id", "text_code")
+    return leaks.join(ids, "text_code").select("doc_id", "item_id", "score", "first_word", "last_word")

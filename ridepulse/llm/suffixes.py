@@ -220,7 +220,15 @@ def _answer_passages(table: pa.Table) -> pa.Table:
     return pa.concat_tables(rows) if rows else SPANS.empty_table()
 
 
-def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
+def widen(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Removed bytes, with the rest of every character of which one is removed."""
+    character = np.cumsum((text & 0xC0) != 0x80)
+    cut = np.zeros(len(text) + 1, dtype=bool)
+    cut[character[gone]] = True
+    return cut[character]
+
+
+def _remove(table: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     docs = document_ids(table)
     doc, start, stop = (np.concatenate([np.zeros(0, np.int64), *(unpack(x, np.int64) for x in spans[name].to_pylist())])
                         for name in ("docs", "starts", "stops"))
@@ -235,6 +243,8 @@ def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
             steps = (np.bincount(start[own], minlength=len(text) + 1)[:len(text) + 1]
                      - np.bincount(stop[own] + LENGTH - 1, minlength=len(text) + 1)[:len(text) + 1])
             gone = np.cumsum(steps[:-1]) > 0
+            if whole_characters:
+                gone = widen(gone, text)
             kept.append(text[~gone].tobytes())
             removed.append(int(gone.sum()))
             count.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
@@ -244,12 +254,12 @@ def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
     return pa.table(result | {name: table[name] for name in table.column_names if name == "carried"})
 
 
-def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = False) -> DataFrame:
     """Every text without the bytes of 50-byte passages that a document of smaller id also holds.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (unbroken removed stretches)
-    and ``kept``, the remaining UTF-8 bytes; a cut may split a character. All
-    passages are judged on the texts as given. Repeats within one document and
+    and ``kept``, the remaining UTF-8 bytes; a cut may split a character, unless
+    ``whole_characters`` widens it to the character's ends. All passages are judged on the texts as given. Repeats within one document and
     between rows of equal id stay. A null text counts as empty. Further columns
     that are named come back in the struct ``carried``.
     """
@@ -269,4 +279,5 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
     result.add("kept", T.BinaryType())
     if carried:
         result.add(dealt.schema["carried"])
-    return texts.cogroup(spans.groupBy("chunk")).applyInArrow(_remove, result)
+    return texts.cogroup(spans.groupBy("chunk")).applyInArrow(
+        lambda table, found: _remove(table, found, whole_characters), result)

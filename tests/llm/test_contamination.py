@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ridepulse.llm.contamination import GAP, MATCH, MISMATCH, align, find_leaks
+from ridepulse.llm.contamination import GAP, MATCH, MISMATCH, SeedIndex, _find_leaks, align, find_leaks
 from tests.llm.conftest import prose
 
 
@@ -55,6 +56,34 @@ def test_edited_copies_are_found_however_many_there_are(spark, make_docs):
     assert sorted(r.doc_id for r in found) == list(range(31))
 
 
+def test_the_search_finds_what_comparing_all_pairs_finds(spark, make_docs):
+    rng = random.Random(9)
+    opening = "which of the following is"
+    items = [(i, f"{opening} {prose(7200 + i, 25)}") for i in range(40)] + [(50 + i, f"{opening} river") for i in range(3)]
+    rows = [(0, f"{opening} " * 60)]
+    for doc_id in range(1, 60):
+        words = rng.choice(items)[1].split()
+        for at in rng.sample(range(5, len(words)), min(len(words) - 5, rng.randrange(9))):
+            words[at] = f"new{rng.randrange(99)}"
+        rows.append((doc_id, f"{prose(doc_id, 30)} {' '.join(words)} {prose(doc_id + 60, 30)}"))
+    expected = {(doc_id, item_id) for doc_id, text in rows for item_id, item in items
+                if align(*(np.array(t.split()) for t in (item, text)))[0] >= 0.5 * MATCH * len(item.split())}
+    found = {(r.doc_id, r.item_id) for r in find_leaks(make_docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    long = {pair for pair in expected if pair[1] < 50}
+    assert found <= expected and len(found & long) >= 0.98 * len(long) > 40
+
+
+def test_a_shared_opening_costs_next_to_nothing():
+    opening = "which of the following is"
+    ids, texts = list(range(3000)), [f"{opening} {prose(i, 12)}" for i in range(3000)]
+    text = " ".join(f"{opening} {prose(i + 5000, 60)}" for i in range(200))
+    index = SeedIndex(ids, texts)
+    aligned = []
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, f"{text} {texts[7]}"]})
+    found = next(_find_leaks(iter([batch]), index, lambda *pair: aligned.append(pair) or align(*pair)))
+    assert found["doc_id"].to_pylist() == [2] and found["item_id"].to_pylist() == [7] and len(aligned) < 20
+
+
 def test_no_items_and_no_documents(spark, make_docs):
     items = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
     assert find_leaks(make_docs([(1, "one two three four five")]), items.limit(0)).count() == 0

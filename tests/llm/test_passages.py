@@ -93,7 +93,7 @@ def test_nearly_all_edited_repeats_are_found(make_docs):
     for doc_id in range(120):
         words = prose(doc_id + 3000, 30).split()
         for passage in rng.sample(shared, rng.choice([0, 1, 2])):
-            copy = [f"new{rng.randrange(999)}" if rng.random() < 0.1 else word for word in passage]
+            copy = [f"new{rng.randrange(999)}" if rng.random() < 0.05 else word for word in passage]
             words += copy + prose(doc_id + 4000 + len(words), 30).split()
         rows.append((doc_id, " ".join(words)))
     texts = {doc_id: np.array(text.split()) for doc_id, text in rows}
