@@ -19,28 +19,41 @@ from ridepulse.llm.tables import read_texts
 from ridepulse.session import written
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id isn't among those of ``rejected``.
+
+    The ids are written first. Spark then knows their size, and while they are few it
+    sends them to the documents instead of shuffling all texts.
+    """
+    ids = written(rejected.select("doc_id").distinct(), "rejected-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rejected = quality.judge_documents(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules; a null or empty text doesn't.
+
+    Rows of one id share its fate; rows without an id can't be told apart and stay.
+    """
+    return without(docs, quality.judge_documents(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of smallest id of each near-duplicate group."""
-    others = minhash.group_documents(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document of smallest id of each near-duplicate group.
+
+    Rows of one id share its fate; rows without an id and empty texts stay.
+    """
+    return without(docs, minhash.group_documents(docs).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; a document with nothing left goes.
 
-    Characters of which a cut left only a part go as well, and ``n_chars``
-    follows the new text.
+    Cuts are widened to whole characters, and ``n_chars`` follows the new text. Rows
+    of one id don't cut each other, and a row without an id counts as the first of all.
     """
     carried = [name for name in docs.columns if name not in ("doc_id", "text")]
-    left = suffixes.remove_repeats(docs.withColumn("is_null", F.isnull("text")), *carried, "is_null")
-    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    text = F.when(~F.col("carried.is_null"), F.coalesce(text, F.col("kept").cast("string")))
+    left = suffixes.remove_repeats(docs.withColumn("is_null", F.isnull("text")), *carried, "is_null", whole_characters=True)
+    text = F.when(~F.col("carried.is_null"), F.col("kept").cast("string"))
     left = left.select("doc_id", text.alias("text"), *(F.col(f"carried.`{name}`") for name in carried), "n_removed")
     if "n_chars" in carried:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
@@ -48,9 +61,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    leaks = contamination.find_leaks(docs, read_texts(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no item of the ``benchmark`` table. Rows without an id can't be told apart and stay."""
+    return without(docs, contamination.find_leaks(docs, read_texts(spark, tables_dir, "benchmark")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
