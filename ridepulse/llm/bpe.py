@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.llm.blocks import text_bytes
+from ridepulse.llm.blocks import blocks, text_bytes
 
 #: The split pattern that the rank files are made for.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -89,14 +89,15 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], ranks_file: str, leaf: in
     encode = partial(load_encoding(ranks_file).encode_to_numpy, disallowed_special=())
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
-        counts, packed = [], []
-        for start, stop in zip(offsets[:-1], offsets[1:], strict=True):
-            ids = encode_tree(data[start:stop].tobytes().decode("utf-8", "replace"), encode, leaf)
-            counts.append(len(ids))
-            packed.append(ids.astype("<u4").tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(packed, pa.binary())],
-            ["doc_id", "n_tokens", "token_ids"])
+        for first, last in blocks(offsets):  # what follows then holds little at a time
+            counts, packed = [], []
+            for start, stop in zip(offsets[first:last], offsets[first + 1:last + 1], strict=True):
+                ids = encode_tree(data[start:stop].tobytes().decode("utf-8", "replace"), encode, leaf)
+                counts.append(len(ids))
+                packed.append(ids.astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"][first:last], pa.array(counts, pa.int64()), pa.array(packed, pa.binary())],
+                ["doc_id", "n_tokens", "token_ids"])
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], ranks_file: str, leaf: int) -> Iterator[pa.RecordBatch]:
@@ -126,3 +127,16 @@ def decode_documents(encoded: DataFrame, ranks_file: str, leaf: int = LEAF) -> D
     encoded = encoded.select("doc_id", "n_tokens", "token_ids")
     return encoded.mapInArrow(partial(_decode_batches, ranks_file=ranks_file, leaf=leaf),
                               encoded.select("*", F.lit(b"").alias("decoded")).schema)
+
+
+def round_trip(docs: DataFrame, ranks_file: str, leaf: int = LEAF) -> DataFrame:
+    """Texts encoded and decoded again in one pass: ``doc_id, n_tokens, token_ids, decoded``.
+
+    As :func:`encode_documents` and :func:`decode_documents`, with one Python worker per
+    task instead of two.
+    """
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(_encode_batches(batches, ranks_file, leaf), ranks_file, leaf)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        both, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids binary, decoded binary")

@@ -38,13 +38,13 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rank file is looked up in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    return _digests(bpe.decode_documents(bpe.encode_documents(read_texts(spark, tables_dir), ranks), ranks))
+    return _digests(bpe.round_trip(read_texts(spark, tables_dir), ranks))
 
 
 def merged_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`token_round_trip`, by the merges of a tokenizer file from the same folder."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return _digests(merge_queue.decode_documents(merge_queue.encode_documents(read_texts(spark, tables_dir), path), path))
+    return _digests(merge_queue.round_trip(read_texts(spark, tables_dir), path))
 
 
 def _digests(coded: DataFrame) -> DataFrame:

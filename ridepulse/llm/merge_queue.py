@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.llm.blocks import blocks, text_bytes
 from ridepulse.llm.bpe import ALWAYS_SPLIT
 
 #: Words whose ids are remembered (per Python process), and the longest word of them, in characters.
@@ -180,11 +181,13 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     encode = load_tokenizer(path).encode
-    for batch in batches:
-        ids = [encode(text.as_py() or "") for text in batch["text"]]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(own) // 4 for own in ids], pa.int64()), pa.array(ids, pa.binary())],
-            ["doc_id", "n_tokens", "token_ids"])
+    for whole in batches:
+        for start, stop in blocks(text_bytes(whole["text"])[1]):  # what follows then holds little at a time
+            batch = whole.slice(start, stop - start)
+            ids = [encode(text or "") for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(own) // 4 for own in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "n_tokens", "token_ids"])
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -212,3 +215,16 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     encoded = encoded.select("doc_id", "n_tokens", "token_ids")
     return encoded.mapInArrow(partial(_decode_batches, path=tokenizer_file),
                               encoded.select("*", F.lit(b"").alias("decoded")).schema)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Texts encoded and decoded again in one pass: ``doc_id, n_tokens, token_ids, decoded``.
+
+    As :func:`encode_documents` and :func:`decode_documents`, with one Python worker per
+    task instead of two.
+    """
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(_encode_batches(batches, tokenizer_file), tokenizer_file)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        both, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids binary, decoded binary")

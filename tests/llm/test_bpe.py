@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridepulse.llm.bpe import decode_documents, decode_tree, encode_documents, encode_tree, load_encoding
+from ridepulse.llm.bpe import decode_documents, decode_tree, encode_documents, encode_tree, load_encoding, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -36,4 +36,5 @@ def test_documents_round_trip(make_docs, odd_rows, ranks):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == encoding.encode_ordinary(text)
         assert (row.n_tokens, bytes(row.decoded)) == (len(row.token_ids) // 4, text.encode())
+    assert sorted(round_trip(make_docs(rows), ranks).collect(), key=str) == sorted(found, key=str)
     assert encode_documents(make_docs([]), ranks).count() == 0

@@ -10,7 +10,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridepulse.llm.merge_queue import decode_documents, encode_documents, load_tokenizer
+from ridepulse.llm.merge_queue import decode_documents, encode_documents, load_tokenizer, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,7 @@ def test_documents_round_trip(make_docs, odd_rows, path):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert (row.n_tokens, bytes(row.decoded)) == (len(row.token_ids) // 4, text.encode())
+    assert sorted(round_trip(make_docs(rows), path).collect(), key=str) == sorted(found, key=str)
     assert encode_documents(make_docs([]), path).count() == 0
 
 
