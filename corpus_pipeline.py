@@ -68,8 +68,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    coded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
-    return coded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
+    return bpe.round_trip(docs, ranks).select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
