@@ -183,16 +183,22 @@ def look_up(table: pa.Table, seeds: Seeds, firsts: pa.Table) -> Places:
                   np.where(here, seeds.at[first], found_at)[number], (~here | (found_at > 0) | several)[number])
 
 
-def merge_matches(at: np.ndarray, source_at: np.ndarray) -> np.ndarray:
-    """Seed matches as (start, source start, words); overlapping ones at the same distance are merged."""
-    order = np.lexsort((at, source_at - at))
-    at, source_at = at[order], source_at[order]
+def merge_matches(row: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Seed matches of each text (``row``) with its partners, overlapping ones at the same distance merged.
+
+    Returns text, partner and (start, source start, words) of each match, ordered by text,
+    partner and start.
+    """
+    order = np.lexsort((at, source_at - at, source, row))
+    row, source, at, source_at = row[order], source[order], at[order], source_at[order]
     new = np.ones(len(at), dtype=bool)
-    new[1:] = (source_at[1:] - at[1:] != source_at[:-1] - at[:-1]) | (at[1:] > at[:-1] + SEED)
+    new[1:] = ((row[1:] != row[:-1]) | (source[1:] != source[:-1]) | (source_at[1:] - at[1:] != source_at[:-1] - at[:-1])
+               | (at[1:] > at[:-1] + SEED))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at)) - 1
-    merged = np.column_stack([at[first], source_at[first], at[last] + SEED - at[first]])
-    return merged[np.lexsort((merged[:, 1], merged[:, 0]))]
+    order = np.lexsort((source_at[first], at[first], source[first], row[first]))
+    first, last = first[order], last[order]
+    return row[first], source[first], np.column_stack([at[first], source_at[first], at[last] + SEED - at[first]])
 
 
 class BestNearby:
@@ -286,22 +292,30 @@ def _chain_seeds(table: pa.Table, firsts: pa.Table) -> pa.Table:
     each = np.repeat(np.arange(len(pieces)), pieces)
     ahead = SEED * (np.arange(len(each)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     row, at, source, source_at = row[each], at[each] + ahead, source[each], source_at[each] + ahead
-    order = np.lexsort((source, row))
-    row, at, source, source_at = row[order], at[order], source[order], source_at[order]
-    bounds = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (source[1:] != source[:-1]))) if len(row) else []
-    out = []
-    for low, high in zip(bounds, [*bounds[1:], len(row)], strict=False):
-        if (high - low) * SEED * WINDOW < LEAST_CHAIN:
-            continue
-        text = texts[row[low]]
-        for matches in chain(merge_matches(at[low:high], source_at[low:high])):
-            if min(np.ptp(matches[:, :2], axis=0)) + matches[-1, 2] < LEAST_CHAIN:
+    row, source, matches = merge_matches(row, source, at, source_at)
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (source[1:] != source[:-1])
+    low = np.flatnonzero(new)
+    high = np.append(low[1:], len(row))[:len(low)]
+    if len(low):  # no chain reaches farther than all matches with a partner, in either text
+        reach = np.minimum(*(np.maximum.reduceat(matches[:, side] + matches[:, 2], low) - np.minimum.reduceat(matches[:, side], low)
+                             for side in (0, 1)))
+        low, high = low[reach >= LEAST_CHAIN], high[reach >= LEAST_CHAIN]
+    docs, sources, firsts, links, passages = [], [], [], [], []
+    for low, high in zip(low.tolist(), high.tolist(), strict=True):
+        text, own = texts[row[low]], matches[low:high]
+        for found in [own] if high == low + 1 else chain(own):
+            (start, source_start, _), (end, source_end, length) = found[0].tolist(), found[-1].tolist()
+            if min(end - start, source_end - source_start) + length < LEAST_CHAIN:
                 continue
-            first, last = max(0, matches[0, 0] - MARGIN), matches[-1, 0] + matches[-1, 2] + MARGIN
-            out.append({"doc_id": int(ids[row[low]]), "source_id": int(source[low]), "first_word": int(first),
-                        "matches": pack(matches.reshape(-1)),
-                        "words": pack(text[first:last])})
-    return pa.Table.from_pylist(out, CHAINS)
+            first = max(0, start - MARGIN)
+            docs.append(ids[row[low]])
+            sources.append(source[low])
+            firsts.append(first)
+            links.append(found.tobytes())
+            passages.append(text[first:end + length + MARGIN].tobytes())
+    return pa.table([pa.array(values, kind) for values, kind in zip(
+        (docs, sources, firsts, links, passages), CHAINS.types, strict=True)], schema=CHAINS)
 
 
 def count_equal(left: np.ndarray, right: np.ndarray) -> int:
@@ -319,7 +333,10 @@ def count_equal(left: np.ndarray, right: np.ndarray) -> int:
 def extend(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
     """How far two texts go on alike, word by word, and how many of these words are equal."""
     size = min(len(left), len(right))
-    equal = np.cumsum(np.append(0, left[:size] == right[:size]))
+    same = left[:size] == right[:size]
+    if not same.any():
+        return 0, 0
+    equal = np.append(0, np.cumsum(same))
     reach = int((2 * equal - np.arange(size + 1)).argmax())
     return reach, int(equal[reach])
 
@@ -350,9 +367,9 @@ def _align(table: pa.Table, chains: pa.Table) -> pa.Table:
                 texts[doc_id] = tokens[firsts[row]:firsts[row + 1]].astype(np.uint32)
     out = []
     for found in chains.to_pylist():
-        matches = unpack(found["matches"], np.int64).reshape(-1, 3) - [found["first_word"], 0, 0]
+        matches = np.frombuffer(found["matches"], np.int64).reshape(-1, 3) - [found["first_word"], 0, 0]
         start, end, source_start, source_end, equal = align_chain(
-            unpack(found["words"], np.uint32), texts[found["source_id"]], matches)
+            np.frombuffer(found["words"], np.uint32), texts[found["source_id"]], matches)
         share = equal / max(end - start, source_end - source_start)
         if end - start >= LEAST_WORDS and share >= LEAST_EQUAL:
             out.append({"doc_id": found["doc_id"], "first_word": int(found["first_word"] + start),
