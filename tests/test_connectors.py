@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ridepulse.sources.object_store import bucket_path, s3a_conf
 from ridepulse.sources.topic import kafka_options
+from ridepulse.submit import parse_arguments
 
 
 def test_kafka_options_read_from_the_earliest_offset():
@@ -41,3 +44,10 @@ def test_s3a_conf_leaves_credentials_to_the_default_chain(monkeypatch):
 def test_bucket_paths():
     assert bucket_path("metrics", "driver-metrics-5min/") == "s3a://metrics/driver-metrics-5min"
     assert bucket_path("metrics") == "s3a://metrics"
+
+
+def test_the_submitted_job_needs_servers_sink_and_checkpoints():
+    given = parse_arguments(["--servers", "kafka:9092", "--sink", "s3a://metrics", "--checkpoints", "s3a://metrics/_c"])
+    assert (given.topic, given.store, given.partitions) == ("trip_topic", None, None)
+    with pytest.raises(SystemExit):
+        parse_arguments(["--servers", "kafka:9092"])

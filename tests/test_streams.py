@@ -133,3 +133,40 @@ def test_state_partitions_are_restored(spark):
     with state_partitions(spark, 3):
         assert spark.conf.get(key) == "3"
     assert spark.conf.get(key) == before
+
+
+def test_no_price_stops_a_stream(spark, scratch):
+    topic = Topic(spark, f"{scratch}/topic")
+    topic.append([payload("a", 1).replace('"price": 3.0', '"price": 1e25'), payload("a", 2), payload("b", 2), payload("b", 9)])
+    assert run(spark, topic, scratch) == {("a", 0): 1 + 1, ("b", 0): 1}
+    rows = read_family_directory(spark, f"{scratch}/sink/{DRIVER.prefix}", DRIVER).collect()
+    assert {r.driver_id: r.total_revenue for r in rows} == {"a": 1e25, "b": 3.0}
+
+
+def test_a_running_job_takes_new_files_and_goes_on_after_a_restart(spark, scratch):
+    """The job as deployed: it isn't bounded, and messages arrive while it runs."""
+    topic = Topic(spark, f"{scratch}/topic")
+
+    def run_until(expected):
+        with state_partitions(spark, 2):
+            queries = run_trip_metrics_pipeline(spark, topic.stream(), f"{scratch}/sink", f"{scratch}/checkpoints",
+                                                families=["driver"], trigger={"processingTime": "1 second"})
+        try:
+            deadline = time.time() + 90
+            while time.time() < deadline:
+                for minute in waiting[:1]:
+                    topic.append([payload("a", waiting.pop(0)), payload(f"d{minute}", minute)])
+                time.sleep(1)
+                if os.path.exists(f"{scratch}/sink/{DRIVER.prefix}/_spark_metadata/0"):
+                    rows = read_family_directory(spark, f"{scratch}/sink/{DRIVER.prefix}", DRIVER).collect()
+                    if len(rows) >= expected:
+                        return sorted((r.driver_id, r.window_start.minute, r.trip_count) for r in rows)
+        finally:
+            for query in queries:
+                query.stop()
+        raise AssertionError("the expected windows were not written")
+
+    waiting = [1, 6, 12]
+    assert run_until(4) == [("a", 0, 1), ("a", 5, 1), ("d1", 0, 1), ("d6", 5, 1)]
+    waiting = [18]
+    assert run_until(6) == [("a", 0, 1), ("a", 5, 1), ("a", 10, 1), ("d1", 0, 1), ("d12", 10, 1), ("d6", 5, 1)]
