@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ridepulse.functions.decode import (classified_rows, decode_trip_messages,
                                         segment_records as strict_segment_records)
-from ridepulse.operators import fleet, lateness, lookups, metrics, quality, repair, replay, rollup, segments
+from ridepulse.operators import fares, fleet, forecast, lateness, lookups, metrics, quality, repair, replay, rollup, segments, travel_times
 from ridepulse.schemas import DECODED_TRIP
 from ridepulse.session import discard, new_work_dir, state_partitions, written
 from ridepulse.sources.metric_store import (DRIVER, FAMILIES, LOCATION, PASSENGER,
@@ -26,6 +26,7 @@ from ridepulse.sources.tables import (read_lookup_requests, read_metric_objects,
                                       read_trip_history, read_trip_messages)
 from ridepulse.sources.topic import read_topic_dump_stream
 from ridepulse.streaming.debug_stream import start_debug_projection
+from ridepulse.streaming.idle_alerts import ALERT, start_idle_alerts
 from ridepulse.streaming.metric_streams import CLASSIFIED, run_trip_metrics_pipeline
 from ridepulse.streaming.replay import publish_to_folder, replay_metrics
 from ridepulse.streaming.segment_stream import start_segment_query
@@ -126,6 +127,21 @@ def zone_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.fare_quantiles(written(rollup.summarize_fares(read_trip_history(spark, tables_dir)), "fare-summaries"))
 
 
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual departures per zone and hour of the history's latest day."""
+    return forecast.demand_forecast(read_trip_history(spark, tables_dir))
+
+
+def fare_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's price beside the usual fare of such a trip."""
+    return fares.fare_audit(read_trip_history(spark, tables_dir))
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from each zone to every other, through other zones where no trip was made."""
+    return travel_times.travel_times(read_trip_history(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- topic reprocessing
 
 
@@ -387,6 +403,16 @@ def segment_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "avg_duration", "total_distance", "total_price")
 
 
+def driver_idle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for drivers who had no trip for 30 minutes, raised from the topic as a stream."""
+    work = new_work_dir(spark, "idle-alerts")
+    with state_partitions(spark):
+        await_all([start_idle_alerts(read_topic_dump_stream(spark, tables_dir), f"{work}/sink",
+                                     f"{work}/checkpoint", UNTIL_CAUGHT_UP, delay="0 seconds")])
+    discard(spark, f"{work}/checkpoint")
+    return spark.read.schema(ALERT).option("timestampFormat", EXACT_TIME_FORMAT).json(f"{work}/sink")
+
+
 def _replayed(spark: SparkSession, tables_dir: str, fam) -> DataFrame:
     work = new_work_dir(spark, f"replay-{fam.name}")
     with state_partitions(spark):
