@@ -21,6 +21,9 @@ from ridepulse.llm.blocks import blocks, text_bytes
 
 #: Text bytes in a chunk.
 CHUNK_BYTES = 4 << 20
+#: Chunks for each part. A part holds about as many fingerprints as these chunks send. Every chunk sends
+#: a row to every part, so larger parts mean fewer rows, and longer ones, which pack better.
+CHUNKS_PER_PART = 4
 
 
 def count_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
@@ -29,6 +32,11 @@ def count_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
     return int(total // chunk_bytes) + 1
 
 
+def parts_for(chunks: int) -> int:
+    """Parts of the fingerprint space for what so many chunks send."""
+    return -(-chunks // CHUNKS_PER_PART)
+
+
 def chunk_of(doc_id: str, chunks: int) -> Column:
     """The chunk that a document is dealt to."""
     return F.pmod(F.xxhash64(doc_id), F.lit(chunks)).cast("int")
@@ -47,19 +55,20 @@ def text_blocks(table: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray
         yield slice(start, stop), data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]
 
 
-def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where ascending 64-bit keys pass from one part of the key space to the next."""
-    first = [(part << 64) // parts for part in range(1, parts)]
-    return np.concatenate([[0], np.searchsorted(keys, np.array(first, np.uint64)), [len(keys)]]).astype(int)
-
-
 def to_parts(chunk: int, keys: np.ndarray, parts: int, columns: dict[str, tuple[np.ndarray, Callable]],
              schema: pa.Schema) -> pa.Table:
-    """A row per part with its share of every column, packed; ``keys`` ascend and split the columns."""
-    bounds = part_bounds(keys, parts)
-    filled = np.flatnonzero(np.diff(bounds))
+    """A row per part with its share of every column, packed; ``keys`` ascend and split the columns.
+
+    Each part has an equal share of the 64-bit key space. The work depends on the keys
+    sent, not on the number of parts, of which a large corpus has more than a chunk has keys.
+    """
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = part[1:] != part[:-1]
+    starts = np.flatnonzero(new)
+    shares = list(map(slice, starts, [*starts[1:], len(keys)]))
     return pa.table({
-        "part": pa.array(filled, pa.int32()),
-        "chunk": pa.array(np.full(len(filled), chunk), pa.int32()),
-        **{name: pa.array([packed(values[bounds[part]:bounds[part + 1]]) for part in filled], pa.binary())
+        "part": pa.array(part[starts].astype(np.int32), pa.int32()),
+        "chunk": pa.array(np.full(len(starts), chunk), pa.int32()),
+        **{name: pa.array([packed(values[share]) for share in shares], pa.binary())
            for name, (values, packed) in columns.items()}}, schema=schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.blocks import mix, pack, pack_sorted, pair, unpack, unpack_sorted, words
-from ridepulse.llm.exchange import count_chunks, deal, text_blocks, to_parts
+from ridepulse.llm.exchange import count_chunks, deal, parts_for, text_blocks, to_parts
 from ridepulse.session import written
 
 #: Stands for a text's end, and also for what comes before its first word.
@@ -111,7 +111,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     distinct training tokens.
     """
     chunks = count_chunks(docs)
-    parts = 2 * chunks  # a part gets about as many keys as half a chunk sends
+    parts = parts_for(chunks)
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
     dealt = deal(docs, chunks, "doc_id", text, "held_out")
     sent = dealt.groupBy("chunk").applyInArrow(

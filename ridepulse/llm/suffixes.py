@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.llm.blocks import mix, pack, pack_sorted, pair, unpack, unpack_sorted
-from ridepulse.llm.exchange import count_chunks, deal, text_blocks, to_parts
+from ridepulse.llm.exchange import count_chunks, deal, parts_for, text_blocks, to_parts
 
 #: Bytes of a passage, and of the buckets that stand for passages.
 LENGTH, DEPTH = 50, 24
@@ -264,7 +264,7 @@ def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = Fals
     that are named come back in the struct ``carried``.
     """
     chunks = count_chunks(docs)
-    parts = 2 * chunks
+    parts = parts_for(chunks)
     extra = [F.struct(*carried).alias("carried")] if carried else []
     dealt = deal(docs, chunks, "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *extra)
     texts = dealt.groupBy("chunk")
