@@ -32,19 +32,37 @@ TEMPLATES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files, to deal in the Software without restriction",
      ["permission is hereby granted", "without restriction"]),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software", ["copies or substantial portions of the software"]),
     ("apache", "Licensed under the Apache License, Version 2.0", ["apache license"]),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the "
+               "License at http://www.apache.org/licenses/LICENSE-2.0", ["apache org licenses license 2 0"]),
     ("gpl", "This work is licensed under the GNU General Public License, version 3",
      ["gnu general public license"]),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms "
             "of the GNU General Public License as published by the Free Software Foundation",
      ["free software foundation", "gnu general public license"]),
     ("lgpl", "under the terms of the GNU Lesser General Public License", ["lesser general public license"]),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software "
+             "Foundation", ["affero general public license"]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met", ["source and binary forms"]),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+            "and the following disclaimer in the documentation and/or other materials provided with the "
+            "distribution", ["redistributions in binary form", "following disclaimer"]),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted", ["with or without fee"]),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      ["mozilla public license"]),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse "
+            "Public License", ["eclipse public license"]),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+             "authors be held liable for any damages arising from the use of this software",
+     ["in no event will the authors be held liable"]),
+    ("unlicense", "This is free and unencumbered software released into the public domain",
+     ["unencumbered software", "public domain"]),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+            "rights to this work", ["waived all copyright"]),
     ("cc-by", "Licensed under CC BY 4.0", ["cc by 4 0"]),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa"]),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc"]),
@@ -81,8 +99,14 @@ def rare_word_index() -> tuple[dict[bytes, list[tuple[int, int]]], list[tuple[st
 def find_phrases(words: list[bytes]) -> list[tuple[int, str]]:
     """Word positions at which a naming phrase starts, with its label."""
     joined = b" %s " % b" ".join(words)
-    return [(joined.count(b" ", 0, match.start() + 1) - 1, label) for phrase, label in PHRASES.items()
-            for match in re.finditer(b" (?=%s )" % phrase, joined)]
+    places = []
+    for phrase, label in PHRASES.items():
+        at = word = 0
+        for match in re.finditer(b" (?=%s )" % phrase, joined):
+            word += joined.count(b" ", at, match.start())  # counted on from the last match
+            at = match.start()
+            places.append((word, label))
+    return places
 
 
 def match_templates(words: list[bytes]) -> dict[str, float]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ridepulse.llm.licenses import PHRASES, TEMPLATES, match_templates, scan_licenses, split_words
+from ridepulse.llm.licenses import PHRASES, TEMPLATES, find_phrases, match_templates, scan_licenses, split_words
 from tests.llm.conftest import prose
 
 
@@ -28,6 +28,11 @@ def test_places_match_a_word_by_word_search(make_docs, odd_rows):
     assert all(0 <= r.score <= 1 and set(r.base_labels.split(",")) - {""} <= set(r.labels.split(",")) for r in found)
 
 
+def test_a_long_text_full_of_notices_is_scanned_once():
+    places = find_phrases([b"mit", b"license", b"and"] * 300_000)  # would take hours if every place were counted from 0
+    assert places == [(at, "mit") for at in range(0, 900_000, 3)]
+
+
 def test_every_template_is_found_inside_prose_and_edits_are_borne():
     for label, text, _ in TEMPLATES:
         words = split_words(f"{prose(3, 200)} {text} {prose(4, 200)}".encode())
