@@ -26,6 +26,8 @@ from ridepulse.session import written
 
 #: Bytes of the records that a dictionary is built from, of the dictionary, and of an archive (before compression).
 SAMPLE_BYTES, DICTIONARY_BYTES, ARCHIVE_BYTES = 2 << 20, 64 << 10, 16 << 20
+#: Archives that a task reads, one after the other, where there are more than shuffle partitions.
+READ_TOGETHER = 64
 #: Payloads shorter than this are always stored.
 LEAST_REVISIT_BYTES = 100
 #: Rows of one popular payload are spread over this many join keys.
@@ -184,6 +186,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ``page_id, payload_bytes, payload_digest`` (of the full payload),
     ``record_type`` (response or revisit), ``refers_to`` (a revisit's original).
     """
-    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(
+    count, least = archives.count(), int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(count, max(least, count // READ_TOGETHER)))
+    return archives.select("archive").repartition(tasks).mapInArrow(
         partial(_read_archives, folder=folder),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")

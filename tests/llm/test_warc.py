@@ -31,6 +31,13 @@ def test_no_pages_write_no_archive(spark, scratch):
     assert archives.count() == 0 and read_archives(archives, scratch).count() == 0
 
 
+def test_a_task_reads_several_archives_once_there_are_many(spark, scratch):
+    def tasks(count):
+        return read_archives(spark.range(count).selectExpr("string(id) AS archive"), scratch).rdd.getNumPartitions()
+
+    assert [tasks(3), tasks(100), tasks(6400)] == [3, 8, 100]
+
+
 def test_records_are_frames_with_their_payload():
     pages = [{"page_id": i, "url": "u", "html": prose(i, 300), "payload_digest": "d", "payload_bytes": 1,
               "refers_to": None} for i in range(200)]
