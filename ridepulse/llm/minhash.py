@@ -197,13 +197,24 @@ def pivot_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
 
-def _send_shingles(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _send_shingles(batches: Iterator[pa.RecordBatch], parts: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of all texts, packed by part.
+
+    If more than ``limit`` texts of a block have a shingle, ``limit + 1`` of them already
+    prove that it isn't rare. The others, and those of later blocks, don't send it.
+    """
+    common = np.zeros(1, np.uint64)
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         for start, stop in blocks(offsets):
             sets = shingle_sets(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
             codes, sizes = np.concatenate(sets), [len(own) for own in sets]
             order = np.argsort(codes)
+            ascending = codes[order]
+            place = np.arange(len(codes)) - np.searchsorted(ascending, ascending)
+            known = common[np.searchsorted(common, ascending, side="right") - 1] == ascending
+            common = np.union1d(common, ascending[place == limit])
+            order = order[(place <= limit) & ~known]
             columns = {name: (np.repeat(batch[column].to_numpy()[start:stop], sizes)[order], pack)
                        for name, column in (("nodes", "doc_id"), ("components", "component"))}
             yield from to_parts(start, codes[order], parts, {"keys": (codes[order], pack_sorted), **columns},
@@ -247,7 +258,7 @@ def rare_shingles(texts: DataFrame, limit: int) -> DataFrame:
     of different components that share one (``n`` is 0).
     """
     parts = count_chunks(texts)
-    sent = texts.mapInArrow(lambda batches: _send_shingles(batches, parts),
+    sent = texts.mapInArrow(lambda batches: _send_shingles(batches, parts, limit),
                             "part int, chunk int, keys binary, nodes binary, components binary")
     found = sent.groupBy("part").applyInArrow(lambda table: _find_rare(table, limit, parts), "chunk int, found binary")
     return found.groupBy("chunk").applyInArrow(_merge_rare, "node long, other long, n long")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ridepulse.llm.blocks import unpack, unpack_sorted
 from ridepulse.llm.components import connected_components
-from ridepulse.llm.minhash import group_documents, least_matches
+from ridepulse.llm.minhash import RARE, _send_shingles, group_documents, least_matches, rare_shingles
 from tests.llm.conftest import prose
 
 
@@ -54,6 +57,31 @@ def test_tiny_tables(make_docs, rows, expected):
     assert sorted(found, key=str) == expected
 
 
+def test_a_shingle_of_every_text_is_sent_a_few_times_only():
+    texts = [f"one line that all have {prose(i, 20)}" for i in range(400)]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": ids, "component": ids, "text": texts[ids[0]:ids[-1] + 1]})
+               for ids in (range(200), range(200, 400))]
+    sent = list(_send_shingles(iter(batches), 3, RARE))
+    keys = np.concatenate([unpack_sorted(row) for batch in sent for row in batch["keys"].to_pylist()])
+    nodes = [len(unpack(row, np.int64)) for batch in sent for row in batch["nodes"].to_pylist()]
+    counts = np.unique(keys, return_counts=True)[1]
+    assert counts.max() == RARE + 1 and sum(nodes) == len(keys) and len(counts) > 400 * 19
+
+
+def test_rare_shingles_match_a_count_by_hand(spark):
+    texts = {i: f"{'one line that all have' if i % 5 else ''} {prose(i % 45, 9)}" for i in range(150)}
+    holders = {}
+    for i, text in texts.items():
+        for shingle in shingles(text):
+            holders.setdefault(shingle, set()).add(i)
+    for limit in (1, 3):
+        rare = [own for own in holders.values() if len(own) <= limit]
+        expected = {(i, i, n) for i in texts if (n := sum(i in own for own in rare))}
+        expected |= {(a, b, 0) for own in rare for a in own for b in own if a < b}
+        frame = spark.createDataFrame([(i, i, text) for i, text in texts.items()], "doc_id long, component long, text string")
+        assert {tuple(row) for row in rare_shingles(frame.repartition(2), limit).collect()} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (300, 299)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
